@@ -41,3 +41,16 @@ def _join(base: str, leaf: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + leaf
     return os.path.join(base, leaf)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise a module's functions by value when Spark ships them to Python workers.
+
+    Task code (``mapInArrow`` and friends) then runs on executors that do not have
+    this package installed, without a ``--py-files`` step.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
