@@ -51,7 +51,13 @@ def planes(seed: int, n_tables: int, n_bits: int, dim: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((n_tables, n_bits, dim))
 
 
-def choose_bits(n_items: int, k: int, n_tables: int, spread: float = 8.0) -> int:
+# Expected candidates per query, as a multiple of k, that kept mean recall@k well
+# above 0.8 in trials on factor tables: cosine needs fewer than inner product,
+# whose augmented vectors crowd into fewer buckets.
+SPREAD = {"cosine": 12.0, "dot": 30.0}
+
+
+def choose_bits(n_items: int, k: int, n_tables: int, spread: float = SPREAD["cosine"]) -> int:
     """Bits per table so that a query meets about ``spread * k`` items over all tables."""
     if n_items <= 0:
         return 1
@@ -148,13 +154,14 @@ def ann_search(
     n_tables: int | None = None,
     search_k: int = -1,
     chunk: int = CHUNK,
+    with_counts: bool = False,
 ) -> DataFrame:
-    """Approximate top-k: (q, rank, i, score, n_candidates) over the first ``n_tables`` tables."""
+    """Approximate top-k: (q, rank, i, score[, n_candidates]) over the first ``n_tables`` tables."""
     if n_tables is not None:
         query_index = query_index.filter(F.col("table_no") < n_tables)
         item_index = item_index.filter(F.col("table_no") < n_tables)
     if search_k is not None and search_k >= 0:
-        return _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k)
+        return _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k, with_counts)
 
     # Bucket sizes: one row per (table, bucket), at most n_tables * 2^n_bits rows.
     sizes = item_index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -175,12 +182,19 @@ def ann_search(
     cands = pairs.select("q_ids", "q_vecs", "i_ids", "i_vecs").mapInArrow(
         _block_scorer(k, metric == "cosine", False), "q BIGINT, i BIGINT, score DOUBLE, r INT"
     )
-    cands = cands.select("q", "i", "score").dropDuplicates(["q", "i"])
-    n_cand = cands.groupBy("q").agg(F.count(F.lit(1)).alias("n_candidates"))
-    return rank_candidates(cands, k).join(n_cand, "q")
-
-
-def _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k) -> DataFrame:
+    cands = cands.select("q", "i", "score")
+    # A pair found in several tables repeats with the same score: dense_rank gives the
+    # repeats one rank, and its group limit trims each query to k ranks before the shuffle.
+    w = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("i"))
+    top = cands.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k).dropDuplicates(["q", "rank"])
+    top = top.select("q", F.col("rank").cast("int").alias("rank"), "i", "score")
+    if not with_counts:
+        return top
+    n_cand = cands.groupBy("q").agg(F.countDistinct("i").alias("n_candidates"))
+    return top.join(n_cand, "q")
+
+
+def _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k, with_counts) -> DataFrame:
     if search_k == 0:
         spark = queries.sparkSession
         return spark.createDataFrame([], "q BIGINT, rank INT, i BIGINT, score DOUBLE, n_candidates BIGINT")
@@ -201,6 +215,8 @@ def _capped_search(query_index, item_index, queries, items, k, metric, query_id,
         ni = F.sqrt(dot("_if", "_if"))
         s = F.when((nq == 0) | (ni == 0), F.lit(0.0)).otherwise(s / (nq * ni))
     scored = scored.select("q", "i", s.alias("score"))
+    if not with_counts:
+        return rank_candidates(scored, k)
     n_cand = scored.groupBy("q").agg(F.count(F.lit(1)).alias("n_candidates"))
     return rank_candidates(scored, k).join(n_cand, "q")
 
@@ -209,7 +225,7 @@ def ann_similar(vectors: DataFrame, id_col: str, k: int = 500, n_tables: int = 2
                 seed: int = 20, search_k: int = -1) -> DataFrame:
     """Approximate top-k neighbours by cosine among the vectors of one table."""
     n, dim = vector_stats(vectors.select(F.col(id_col).alias("id"), "features"))
-    bits = n_bits or choose_bits(n, k, n_tables)
+    bits = n_bits or choose_bits(n, k, n_tables, SPREAD["cosine"])
     index = build_index(vectors, id_col, n_tables, bits, seed, dim).persist()
     out = ann_search(index, index, vectors, vectors, k, "cosine", id_col, id_col, search_k=search_k)
     return out.select(F.col("q").alias("query_id"), "rank", F.col("i").alias("neighbor_id"), "score")
@@ -229,7 +245,7 @@ def ann_recommend(reader_vectors: DataFrame, title_vectors: DataFrame, k: int =
                   n_bits: int | None = None, seed: int = 20, search_k: int = -1) -> DataFrame:
     """Approximate top-k books per reader by inner product."""
     n, _ = vector_stats(title_vectors.select(F.col("book_id").alias("id"), "features"))
-    bits = n_bits or choose_bits(n, k, n_tables)
+    bits = n_bits or choose_bits(n, k, n_tables, SPREAD["dot"])
     q_index, i_index = inner_product_indexes(reader_vectors, title_vectors, "user_id", "book_id", n_tables, bits, seed)
     out = ann_search(q_index.persist(), i_index.persist(), reader_vectors, title_vectors, k, "dot", "user_id", "book_id",
                      search_k=search_k)

@@ -30,7 +30,9 @@ ship_by_value(__name__)
 
 QUERY_BLOCK = 2048
 ITEM_BLOCK = 4096
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Score cells (query x item) held at once per task: 8M doubles = 64 MB.
+SCORE_CELLS = 8 * 1024 * 1024
 
 CANDIDATE_SCHEMA = "q BIGINT, i BIGINT, score DOUBLE, r INT"
 
@@ -70,26 +72,17 @@ def _row_list(col: pa.ListArray, r: int, dtype) -> np.ndarray:
 
 
 def _scores(q: np.ndarray, it: np.ndarray, cosine: bool) -> np.ndarray:
-    # Sum products in element order so the result matches a sequential dot product.
-    s = q[:, 0:1] * it[:, 0][None, :]
-    for j in range(1, q.shape[1]):
-        s += q[:, j : j + 1] * it[:, j][None, :]
+    """Inner products (or cosines) of every query row with every item row, in float64."""
+    s = q @ it.T
     if cosine:
-        nq = np.sqrt(_self_dot(q))
-        ni = np.sqrt(_self_dot(it))
+        nq = np.sqrt(np.einsum("ij,ij->i", q, q))
+        ni = np.sqrt(np.einsum("ij,ij->i", it, it))
         denom = nq[:, None] * ni[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
             s = np.where(denom == 0.0, 0.0, s / denom)
     return s
 
 
-def _self_dot(m: np.ndarray) -> np.ndarray:
-    acc = m[:, 0] * m[:, 0]
-    for j in range(1, m.shape[1]):
-        acc = acc + m[:, j] * m[:, j]
-    return acc
-
-
 def _top_rows(s: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per row, the ``keep[row]`` best columns by (score desc, column asc).
 
@@ -119,8 +112,40 @@ def _top_rows(s: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return rows[mask], cols[mask], ranks[mask]
 
 
-def _block_scorer(k: int, cosine: bool, with_extra: bool):
+def _emit(q_ids, rows, cols, ranks, i_ids, s):
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(q_ids[rows], pa.int64()),
+            pa.array(i_ids[cols], pa.int64()),
+            pa.array(s[rows, cols], pa.float64()),
+            pa.array(ranks.astype(np.int32), pa.int32()),
+        ],
+        names=["q", "i", "score", "r"],
+    )
+
+
+def _score_block(q_ids, q, keep, i_ids, it, cosine, budget_cells=SCORE_CELLS):
+    """Score one query block against items (ids ascending), in memory-bounded query chunks."""
+    step = max(1, budget_cells // max(1, len(i_ids)))
+    for a in range(0, len(q_ids), step):
+        s = _scores(q[a : a + step], it, cosine)
+        rows, cols, ranks = _top_rows(s, keep[a : a + step])
+        if len(rows):
+            yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s)
+
+
+def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1):
+    """Arrow task code: score (query block, item block) rows.
+
+    With ``n_item_blocks > 1`` every query block meets all item blocks in the same
+    task (the item table is broadcast): the blocks are gathered, joined into one
+    id-ordered item matrix (built once per task), and each query is ranked against
+    all items at once, so the emitted ranks are final.
+    """
+
     def score(batches):
+        pending = {}
+        gathered = {}
         for batch in batches:
             names = batch.schema.names
             qi, qv = batch.column(names.index("q_ids")), batch.column(names.index("q_vecs"))
@@ -128,25 +153,33 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool):
             qx = batch.column(names.index("q_xs")) if with_extra else None
             for r in range(batch.num_rows):
                 q_ids = _row_list(qi, r, np.int64)
-                i_ids = _row_list(ii, r, np.int64)
-                if len(q_ids) == 0 or len(i_ids) == 0:
+                if len(q_ids) == 0:
                     continue
-                q = _row_list(qv, r, np.float64).reshape(len(q_ids), -1)
-                it = _row_list(iv, r, np.float64).reshape(len(i_ids), -1)
+                i_ids = _row_list(ii, r, np.int64)
                 keep = np.full(len(q_ids), k, dtype=np.int64)
                 if with_extra:
                     keep = keep + _row_list(qx, r, np.int64)
-                s = _scores(q, it, cosine)
-                rows, cols, ranks = _top_rows(s, keep)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(q_ids[rows], pa.int64()),
-                        pa.array(i_ids[cols], pa.int64()),
-                        pa.array(s[rows, cols], pa.float64()),
-                        pa.array(ranks.astype(np.int32), pa.int32()),
-                    ],
-                    names=["q", "i", "score", "r"],
-                )
+                q = _row_list(qv, r, np.float64).reshape(len(q_ids), -1)
+                it = _row_list(iv, r, np.float64).reshape(len(i_ids), q.shape[1])
+                if n_item_blocks <= 1:
+                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine)
+                    continue
+                key = (int(q_ids[0]), len(q_ids))
+                blocks = pending.setdefault(key, [])
+                blocks.append((i_ids, it))
+                if len(blocks) < n_item_blocks:
+                    continue
+                del pending[key]
+                sig = tuple(sorted((int(b[0][0]) if len(b[0]) else -1, len(b[0])) for b in blocks))
+                if sig not in gathered:
+                    all_ids = np.concatenate([b[0] for b in blocks])
+                    order = np.argsort(all_ids, kind="stable")
+                    gathered.clear()
+                    gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order])
+                all_ids, all_it = gathered[sig]
+                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine)
+        if pending:
+            raise RuntimeError("a query block did not meet every item block")
 
     return score
 
@@ -175,7 +208,7 @@ def block_candidates(
         return spark.createDataFrame([], CANDIDATE_SCHEMA), 1
     # Full blocks at scale; on small inputs, enough blocks to keep every core busy.
     parallel = spark.sparkContext.defaultParallelism
-    n_qb = max(1, math.ceil(n_queries / query_block), min(parallel, math.ceil(n_queries / 128)))
+    n_qb = max(1, math.ceil(n_queries / query_block), min(4 * parallel, math.ceil(n_queries / 128)))
     n_ib = max(1, math.ceil(n_items / item_block))
     items = items.filter(F.size("features") == dim)
     queries = queries.filter(F.size("features") == dim)
@@ -185,11 +218,16 @@ def block_candidates(
     ib = _blocks(items, item_id, n_ib).select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"))
     item_bytes = n_items * (dim * 4 + 16)
     if item_bytes <= BROADCAST_LIMIT_BYTES:
-        # Each task scores one query block against every (broadcast) item block.
+        # Each task scores one query block against every (broadcast) item block and
+        # keeps a running top-k, so its output is already final.
+        # Hash blocks can come out empty on tiny tables: count the ones that exist.
+        present = ib.count()
         pairs = qb.repartition(n_qb).crossJoin(F.broadcast(ib))
-    else:
-        # Block-level product: one (query block, item block) pair per task.
-        pairs = qb.repartition(n_qb).crossJoin(ib.repartition(n_ib))
+        scorer = _block_scorer(k, metric == "cosine", extra is not None, present)
+        return pairs.mapInArrow(scorer, CANDIDATE_SCHEMA), 1
+    # Block-level product: one (query block, item block) pair per task; the
+    # per-query top-k over item blocks is merged afterwards.
+    pairs = qb.repartition(n_qb).crossJoin(ib.repartition(n_ib))
     scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None), CANDIDATE_SCHEMA)
     return scored, n_ib
 
