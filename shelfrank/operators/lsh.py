@@ -180,7 +180,7 @@ def ann_search(
         ["table_no", "bucket"],
     )
     cands = pairs.select("q_ids", "q_vecs", "i_ids", "i_vecs").mapInArrow(
-        _block_scorer(k, metric == "cosine", False), "q BIGINT, i BIGINT, score DOUBLE, r INT"
+        _block_scorer(k, metric == "cosine", False, sequential=True), "q BIGINT, i BIGINT, score DOUBLE, r INT"
     )
     cands = cands.select("q", "i", "score")
     # A pair found in several tables repeats with the same score: dense_rank gives the

@@ -71,13 +71,25 @@ def _row_list(col: pa.ListArray, r: int, dtype) -> np.ndarray:
     return np.asarray(col[r].values.to_numpy(zero_copy_only=False), dtype=dtype)
 
 
-def _scores(q: np.ndarray, it: np.ndarray, cosine: bool) -> np.ndarray:
-    """Inner products (or cosines) of every query row with every item row, in float64."""
-    s = q @ it.T
+def _scores(q: np.ndarray, it: np.ndarray, cosine: bool, sequential: bool = False) -> np.ndarray:
+    """Inner products (or cosines) of every query row with every item row, in float64.
+
+    ``sequential`` sums the products element by element in array order, so a pair's
+    score does not depend on which other rows share the block (a matrix multiply
+    may round differently in different blocks).
+    """
+    if sequential:
+        s = q[:, 0:1] * it[:, 0][None, :]
+        for j in range(1, q.shape[1]):
+            s += q[:, j : j + 1] * it[:, j][None, :]
+        nq2 = (q * q).sum(axis=1) if cosine else None
+        ni2 = (it * it).sum(axis=1) if cosine else None
+    else:
+        s = q @ it.T
+        nq2 = np.einsum("ij,ij->i", q, q) if cosine else None
+        ni2 = np.einsum("ij,ij->i", it, it) if cosine else None
     if cosine:
-        nq = np.sqrt(np.einsum("ij,ij->i", q, q))
-        ni = np.sqrt(np.einsum("ij,ij->i", it, it))
-        denom = nq[:, None] * ni[None, :]
+        denom = np.sqrt(nq2)[:, None] * np.sqrt(ni2)[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
             s = np.where(denom == 0.0, 0.0, s / denom)
     return s
@@ -124,17 +136,17 @@ def _emit(q_ids, rows, cols, ranks, i_ids, s):
     )
 
 
-def _score_block(q_ids, q, keep, i_ids, it, cosine, budget_cells=SCORE_CELLS):
+def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, budget_cells=SCORE_CELLS):
     """Score one query block against items (ids ascending), in memory-bounded query chunks."""
     step = max(1, budget_cells // max(1, len(i_ids)))
     for a in range(0, len(q_ids), step):
-        s = _scores(q[a : a + step], it, cosine)
+        s = _scores(q[a : a + step], it, cosine, sequential)
         rows, cols, ranks = _top_rows(s, keep[a : a + step])
         if len(rows):
             yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s)
 
 
-def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1):
+def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1, sequential: bool = False):
     """Arrow task code: score (query block, item block) rows.
 
     With ``n_item_blocks > 1`` every query block meets all item blocks in the same
@@ -162,7 +174,7 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                 q = _row_list(qv, r, np.float64).reshape(len(q_ids), -1)
                 it = _row_list(iv, r, np.float64).reshape(len(i_ids), q.shape[1])
                 if n_item_blocks <= 1:
-                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine)
+                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, sequential)
                     continue
                 key = (int(q_ids[0]), len(q_ids))
                 blocks = pending.setdefault(key, [])
@@ -177,7 +189,7 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                     gathered.clear()
                     gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order])
                 all_ids, all_it = gathered[sig]
-                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine)
+                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, sequential)
         if pending:
             raise RuntimeError("a query block did not meet every item block")
 

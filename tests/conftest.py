@@ -42,3 +42,8 @@ def spark():
 @pytest.fixture()
 def tmp_out():
     return tempfile.mkdtemp(prefix="shelfrank-out-")
+
+
+@pytest.fixture(scope="session")
+def data_root_odd():
+    return os.path.join(data_root(), "odd")
