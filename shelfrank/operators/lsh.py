@@ -37,13 +37,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import dot
-from shelfrank.operators.topk import _block_scorer, rank_candidates, vector_stats
+from shelfrank.operators.topk import BROADCAST_LIMIT_BYTES, _block_scorer, block_candidates, rank_candidates, vector_stats
 from shelfrank.runtime import ship_by_value
 
 ship_by_value(__name__)
 
 INDEX_SCHEMA = "table_no INT, bucket BIGINT, id BIGINT"
 CHUNK = 1024
+# Expected candidate share above which masked dense scoring replaces bucket chunks.
+DENSE_SHARE = 0.05
 
 
 def planes(seed: int, n_tables: int, n_bits: int, dim: int) -> np.ndarray:
@@ -162,6 +164,8 @@ def ann_search(
         item_index = item_index.filter(F.col("table_no") < n_tables)
     if search_k is not None and search_k >= 0:
         return _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k, with_counts)
+    if _dense_is_cheaper(item_index, items, item_id):
+        return _masked_search(query_index, item_index, queries, items, k, metric, query_id, item_id, with_counts)
 
     # Bucket sizes: one row per (table, bucket), at most n_tables * 2^n_bits rows.
     sizes = item_index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -194,6 +198,50 @@ def ann_search(
     return top.join(n_cand, "q")
 
 
+def _dense_is_cheaper(item_index: DataFrame, items: DataFrame, item_id: str) -> bool:
+    """Whether to score candidates as masked dense blocks instead of bucket chunks.
+
+    Dense blocks need the item table broadcast (checked size), and pay off when a
+    query's buckets cover a sizeable share of the items: then nearly every pair is
+    a candidate anyway, and masking avoids emitting each table's candidates.
+    """
+    sizes = item_index.groupBy("table_no", "bucket").count()
+    row = sizes.agg(
+        F.countDistinct("table_no").alias("t"), F.sum("count").alias("n_rows"),
+        F.sum(F.col("count") * F.col("count")).alias("sq"),
+    ).first()
+    if not row["n_rows"]:
+        return False
+    n = row["n_rows"] / row["t"]
+    _, dim = vector_stats(items.select(F.col(item_id).alias("id"), "features"))
+    if n * (dim * 4 + 16) > BROADCAST_LIMIT_BYTES:
+        return False
+    # Expected share of items in a random item's bucket, per table; over t tables.
+    per_table = row["sq"] / (row["n_rows"] * n)
+    share = 1.0 - (1.0 - per_table) ** row["t"]
+    return share >= DENSE_SHARE
+
+
+def _codes(index: DataFrame) -> DataFrame:
+    """(id, codes): each vector's bucket in every table, in table order."""
+    grouped = index.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("table_no", "bucket"))).alias("_tb"))
+    return grouped.select("id", F.transform("_tb", lambda x: x["bucket"]).alias("_codes"))
+
+
+def _masked_search(query_index, item_index, queries, items, k, metric, query_id, item_id, with_counts) -> DataFrame:
+    q = queries.select(F.col(query_id).alias("id"), "features").join(_codes(query_index), "id")
+    it = items.select(F.col(item_id).alias("id"), "features").join(_codes(item_index), "id")
+    cands, n_ib = block_candidates(q, it, k, metric, "id", "id", codes="_codes")
+    if n_ib == 1:
+        top = cands.select("q", F.col("r").alias("rank"), "i", "score")
+    else:
+        top = rank_candidates(cands.select("q", "i", "score"), k)
+    if not with_counts:
+        return top
+    totals = cands.groupBy("q").agg(F.sum("nc").alias("n_candidates"))
+    return top.join(totals, "q")
+
+
 def _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k, with_counts) -> DataFrame:
     if search_k == 0:
         spark = queries.sparkSession

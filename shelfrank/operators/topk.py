@@ -50,11 +50,13 @@ def vector_stats(vectors: DataFrame) -> tuple[int, int]:
     return int(n), int(d)
 
 
-def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None) -> DataFrame:
-    """One row per block: ids ascending, their vectors flattened, and optional per-id extras."""
+def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None, codes: str | None = None) -> DataFrame:
+    """One row per block: ids ascending, their vectors flattened, optional per-id extras and codes."""
     fields = [F.col(id_col).alias("id"), F.col("features").alias("v")]
     if extra:
         fields.append(F.col(extra).cast("int").alias("x"))
+    if codes:
+        fields.append(F.col(codes).alias("c"))
     block = F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int")
     grouped = vectors.groupBy(block.alias("block")).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("m"))
     cols = [
@@ -64,6 +66,8 @@ def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None =
     ]
     if extra:
         cols.append(F.transform("m", lambda m: m["x"]).alias("xs"))
+    if codes:
+        cols.append(F.flatten(F.transform("m", lambda m: m["c"])).alias("cs"))
     return grouped.select(*cols)
 
 
@@ -120,33 +124,51 @@ def _top_rows(s: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         cols = np.take_along_axis(cols, np.argsort(-vals, axis=1, kind="stable"), axis=1)
     ranks = np.broadcast_to(np.arange(1, cols.shape[1] + 1), cols.shape)
     mask = ranks <= np.minimum(keep, ni)[:, None]
+    mask &= np.take_along_axis(s, cols, axis=1) > -np.inf
     rows = np.broadcast_to(np.arange(nq)[:, None], cols.shape)
     return rows[mask], cols[mask], ranks[mask]
 
 
-def _emit(q_ids, rows, cols, ranks, i_ids, s):
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(q_ids[rows], pa.int64()),
-            pa.array(i_ids[cols], pa.int64()),
-            pa.array(s[rows, cols], pa.float64()),
-            pa.array(ranks.astype(np.int32), pa.int32()),
-        ],
-        names=["q", "i", "score", "r"],
-    )
+def _emit(q_ids, rows, cols, ranks, i_ids, s, counts=None):
+    arrays = [
+        pa.array(q_ids[rows], pa.int64()),
+        pa.array(i_ids[cols], pa.int64()),
+        pa.array(s[rows, cols], pa.float64()),
+        pa.array(ranks.astype(np.int32), pa.int32()),
+    ]
+    names = ["q", "i", "score", "r"]
+    if counts is not None:
+        # The count rides on each query's first row only, so sums over rows add blocks.
+        arrays.append(pa.array(np.where(ranks == 1, counts[rows], 0), pa.int64()))
+        names.append("nc")
+    return pa.RecordBatch.from_arrays(arrays, names=names)
+
 
+def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, q_codes=None, i_codes=None,
+                 budget_cells=SCORE_CELLS):
+    """Score one query block against items (ids ascending), in memory-bounded query chunks.
 
-def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, budget_cells=SCORE_CELLS):
-    """Score one query block against items (ids ascending), in memory-bounded query chunks."""
+    With bucket codes (one per table) only pairs sharing a bucket in some table are
+    candidates; the others are masked out, and each query's candidate count is emitted.
+    """
     step = max(1, budget_cells // max(1, len(i_ids)))
     for a in range(0, len(q_ids), step):
         s = _scores(q[a : a + step], it, cosine, sequential)
+        counts = None
+        if q_codes is not None:
+            qc = q_codes[a : a + step]
+            hit = np.zeros(s.shape, dtype=bool)
+            for t in range(qc.shape[1]):
+                hit |= qc[:, t][:, None] == i_codes[:, t][None, :]
+            s[~hit] = -np.inf
+            counts = hit.sum(axis=1).astype(np.int64)
         rows, cols, ranks = _top_rows(s, keep[a : a + step])
         if len(rows):
-            yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s)
+            yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s, counts)
 
 
-def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1, sequential: bool = False):
+def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1, sequential: bool = False,
+                  with_codes: bool = False):
     """Arrow task code: score (query block, item block) rows.
 
     With ``n_item_blocks > 1`` every query block meets all item blocks in the same
@@ -163,6 +185,8 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
             qi, qv = batch.column(names.index("q_ids")), batch.column(names.index("q_vecs"))
             ii, iv = batch.column(names.index("i_ids")), batch.column(names.index("i_vecs"))
             qx = batch.column(names.index("q_xs")) if with_extra else None
+            qcs = batch.column(names.index("q_cs")) if with_codes else None
+            ics = batch.column(names.index("i_cs")) if with_codes else None
             for r in range(batch.num_rows):
                 q_ids = _row_list(qi, r, np.int64)
                 if len(q_ids) == 0:
@@ -173,12 +197,14 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                     keep = keep + _row_list(qx, r, np.int64)
                 q = _row_list(qv, r, np.float64).reshape(len(q_ids), -1)
                 it = _row_list(iv, r, np.float64).reshape(len(i_ids), q.shape[1])
+                qc = _row_list(qcs, r, np.int64).reshape(len(q_ids), -1) if with_codes else None
+                ic = _row_list(ics, r, np.int64).reshape(len(i_ids), -1) if with_codes else None
                 if n_item_blocks <= 1:
-                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, sequential)
+                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, sequential, qc, ic)
                     continue
                 key = (int(q_ids[0]), len(q_ids))
                 blocks = pending.setdefault(key, [])
-                blocks.append((i_ids, it))
+                blocks.append((i_ids, it, ic))
                 if len(blocks) < n_item_blocks:
                     continue
                 del pending[key]
@@ -186,10 +212,11 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                 if sig not in gathered:
                     all_ids = np.concatenate([b[0] for b in blocks])
                     order = np.argsort(all_ids, kind="stable")
+                    all_ic = np.concatenate([b[2] for b in blocks])[order] if with_codes else None
                     gathered.clear()
-                    gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order])
-                all_ids, all_it = gathered[sig]
-                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, sequential)
+                    gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order], all_ic)
+                all_ids, all_it, all_ic = gathered[sig]
+                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, sequential, qc, all_ic)
         if pending:
             raise RuntimeError("a query block did not meet every item block")
 
@@ -206,28 +233,38 @@ def block_candidates(
     extra: str | None = None,
     query_block: int = QUERY_BLOCK,
     item_block: int = ITEM_BLOCK,
+    codes: str | None = None,
 ) -> tuple[DataFrame, int]:
-    """Per query and item block, the best ``k`` (+ ``extra``) items: (q, i, score, r).
+    """Per query and item block, the best ``k`` (+ ``extra``) items: (q, i, score, r[, nc]).
 
-    Returns the candidates and the number of item blocks.
+    With ``codes`` (an array column of per-table bucket numbers on both sides) only
+    pairs that share a bucket are candidates, and ``nc`` counts each query's
+    candidates. Returns the candidates and the number of item blocks left to merge.
     """
     if metric not in ("dot", "cosine"):
         raise ValueError(f"metric must be 'dot' or 'cosine', got {metric!r}")
     n_items, dim = vector_stats(items.select(F.col(item_id).alias("id"), "features"))
     n_queries, _ = vector_stats(queries.select(F.col(query_id).alias("id"), "features"))
     spark = queries.sparkSession
+    schema = CANDIDATE_SCHEMA + (", nc BIGINT" if codes else "")
     if n_items == 0 or n_queries == 0:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA), 1
+        return spark.createDataFrame([], schema), 1
     # Full blocks at scale; on small inputs, enough blocks to keep every core busy.
     parallel = spark.sparkContext.defaultParallelism
     n_qb = max(1, math.ceil(n_queries / query_block), min(4 * parallel, math.ceil(n_queries / 128)))
     n_ib = max(1, math.ceil(n_items / item_block))
     items = items.filter(F.size("features") == dim)
     queries = queries.filter(F.size("features") == dim)
-    qb = _blocks(queries, query_id, n_qb, extra).select(
-        F.col("ids").alias("q_ids"), F.col("vecs").alias("q_vecs"), *([F.col("xs").alias("q_xs")] if extra else [])
+    qb = _blocks(queries, query_id, n_qb, extra, codes).select(
+        F.col("ids").alias("q_ids"),
+        F.col("vecs").alias("q_vecs"),
+        *([F.col("xs").alias("q_xs")] if extra else []),
+        *([F.col("cs").alias("q_cs")] if codes else []),
+    )
+    ib = _blocks(items, item_id, n_ib, None, codes).select(
+        F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"), *([F.col("cs").alias("i_cs")] if codes else [])
     )
-    ib = _blocks(items, item_id, n_ib).select(F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"))
+    seq = False
     item_bytes = n_items * (dim * 4 + 16)
     if item_bytes <= BROADCAST_LIMIT_BYTES:
         # Each task scores one query block against every (broadcast) item block and
@@ -235,12 +272,12 @@ def block_candidates(
         # Hash blocks can come out empty on tiny tables: count the ones that exist.
         present = ib.count()
         pairs = qb.repartition(n_qb).crossJoin(F.broadcast(ib))
-        scorer = _block_scorer(k, metric == "cosine", extra is not None, present)
-        return pairs.mapInArrow(scorer, CANDIDATE_SCHEMA), 1
+        scorer = _block_scorer(k, metric == "cosine", extra is not None, present, seq, codes is not None)
+        return pairs.mapInArrow(scorer, schema), 1
     # Block-level product: one (query block, item block) pair per task; the
     # per-query top-k over item blocks is merged afterwards.
     pairs = qb.repartition(n_qb).crossJoin(ib.repartition(n_ib))
-    scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None), CANDIDATE_SCHEMA)
+    scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None, 1, seq, codes is not None), schema)
     return scored, n_ib
 
 
