@@ -151,3 +151,18 @@ def test_score_pairs_keeps_repeats(spark, small_dir):
     doubled = log.unionByName(log)
     assert scoring.score_pairs(doubled, rv, tv).count() == 2 * scoring.score_pairs(log, rv, tv).count()
     assert split.assign_split(doubled).count() == 2 * log.count()
+
+
+def test_popularity_baseline_matches_sql(spark, data_dir):
+    assert_same_rows(evaluation.popularity_baseline(spark, data_dir), evaluation.POPULARITY_BASELINE_SQL, data_dir)
+
+
+def test_popularity_list_is_global_top_k(spark):
+    from shelfrank.operators import popularity
+
+    rows = spark.createDataFrame(
+        [(u, b, 4) for u, b in [(1, 10), (2, 10), (3, 10), (1, 20), (2, 20), (1, 30), (1, 5)]] + [(9, 99, 0)],
+        "user_id BIGINT, book_id BIGINT, rating INT",
+    )
+    top = [(r.rank, r.book_id) for r in popularity.most_popular(rows, 3).orderBy("rank").collect()]
+    assert top == [(1, 10), (2, 20), (3, 5)]
