@@ -16,7 +16,7 @@ from shelfrank.operators import shelf_state
 from shelfrank.operators.split import assign_split
 from shelfrank.sources import csv_export
 from shelfrank.sources.tables import SHELF_COLUMNS
-from shelfrank.streaming import versioned
+from shelfrank.streaming import changelog
 
 SHELF_SCHEMA = (
     "user_id BIGINT, book_id BIGINT, is_read INT, rating INT, is_reviewed INT, updated_at TIMESTAMP, loaded_at TIMESTAMP"
@@ -92,30 +92,43 @@ def read_csv_ingest(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame
     return rows, quarantine
 
 
-def run_latest_state(stream: DataFrame, table: str, checkpoint: str) -> None:
+def combine_latest(rows: DataFrame) -> DataFrame:
+    """Fold partial shelf states: the latest row wins and event counts add up."""
+    return shelf_state.fold_states(rows)
+
+
+def run_latest_state(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 20) -> None:
     """Upsert each micro-batch into the shelf-state table keyed by (user_id, book_id).
 
-    The batch is first reduced to one partial state per pair, then combined with
-    the current version: the later row wins by the latest-row rule and the event
-    counts add up, so late rows never overwrite newer ones and the result does not
-    depend on batch boundaries.
+    The batch is reduced to one partial state per pair and written on its own; the
+    state is the fold of all partials, in which the later row wins by the latest-row
+    rule and event counts add up, so late rows never overwrite newer ones and the
+    result does not depend on batch boundaries.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partial = shelf_state.latest_state(batch)
-        current = versioned.read_current(spark, table, before=batch_id)
-        merged = partial if current is None else shelf_state.combine_states(current, partial)
-        versioned.commit(merged, table, batch_id)
+        changelog.write_partial(shelf_state.latest_state(batch), table, batch_id)
+        changelog.maybe_snapshot(batch.sparkSession, table, combine_latest, batch_id, snapshot_every)
 
     _run(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
+def read_latest_state(spark: SparkSession, table: str) -> DataFrame:
+    return changelog.read_state(spark, table, combine_latest).select(*shelf_state.STATE_COLUMNS)
+
+
 COUNT_COLUMNS = ["user_id", "n_events", "n_reads", "n_ratings", "n_reviews", "first_updated_at", "last_updated_at"]
 
 
-def run_reader_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Per-reader counters kept in the streaming state store; changed readers are upserted."""
+def combine_by_latest_batch(rows: DataFrame) -> DataFrame:
+    """Keep, per reader, the row of the latest batch (rows carry cumulative counts)."""
+    values = [c for c in COUNT_COLUMNS if c != "user_id"]
+    latest = rows.groupBy("user_id").agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select("user_id", *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def run_reader_counts(stream: DataFrame, table: str, checkpoint: str, snapshot_every: int = 20) -> None:
+    """Per-reader counters kept in the streaming state store; each batch's changed readers are written."""
     counts = stream.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("is_read") == 1, 1)).alias("n_reads"),
@@ -126,15 +139,16 @@ def run_reader_counts(stream: DataFrame, table: str, checkpoint: str) -> None:
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        current = versioned.read_current(spark, table, before=batch_id)
-        changed = changed.select(*COUNT_COLUMNS)
-        merged = changed if current is None else current.join(changed.select("user_id"), "user_id", "left_anti").unionByName(changed)
-        versioned.commit(merged, table, batch_id)
+        changelog.write_partial(changed.select(*COUNT_COLUMNS), table, batch_id)
+        changelog.maybe_snapshot(changed.sparkSession, table, combine_by_latest_batch, batch_id, snapshot_every)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
+def read_reader_counts(spark: SparkSession, table: str) -> DataFrame:
+    return changelog.read_state(spark, table, combine_by_latest_batch).select(*COUNT_COLUMNS)
+
+
 ACTIVITY_COLUMNS = ["book_id", "window_start", "n_events", "n_rated", "n_late"]
 
 
@@ -156,35 +170,38 @@ def daily_activity(rows: DataFrame, allowance: str = "3 days") -> DataFrame:
     )
 
 
-def run_daily_activity(stream: DataFrame, out: str, checkpoint: str, allowance: str = "3 days") -> None:
+def combine_activity(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("book_id", "window_start").agg(
+        F.sum("n_events").alias("n_events"), F.sum("n_rated").alias("n_rated"),
+        F.sum("n_late").alias("n_late"), F.max("last_arrival").alias("last_arrival"),
+    )
+
+
+def run_daily_activity(stream: DataFrame, out: str, checkpoint: str, allowance: str = "3 days",
+                       snapshot_every: int = 20) -> None:
     """Daily per-book activity by event time with a lateness allowance.
 
     A row is on time when it arrives (loaded_at) before its day window closes plus
     the allowance; later rows are written to a late-row report and counted only as
-    ``n_late``. Each micro-batch's counts are added into the window table, and a
-    window is finished once the stream's arrival clock has passed its close.
+    ``n_late``. Each micro-batch's counts are written as a partial and summed on
+    read, and a window is finished once the stream's arrival clock has passed its
+    close. Lateness is judged per row from its own arrival time, so the result does
+    not depend on micro-batch boundaries.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         timed = daily_activity_rows(batch, allowance)
         timed.filter(~F.col("on_time")).write.mode("overwrite").parquet(f"{out}/late/batch={batch_id:012d}")
-        partial = daily_activity(batch, allowance).withColumn(
-            "last_arrival", F.lit(batch.agg(F.max("loaded_at")).first()[0]).cast("timestamp")
-        )
-        current = versioned.read_current(spark, f"{out}/windows", before=batch_id)
-        if current is not None:
-            partial = current.unionByName(partial).groupBy("book_id", "window_start").agg(
-                F.sum("n_events").alias("n_events"), F.sum("n_rated").alias("n_rated"),
-                F.sum("n_late").alias("n_late"), F.max("last_arrival").alias("last_arrival"),
-            )
-        versioned.commit(partial, f"{out}/windows", batch_id)
+        arrival = batch.agg(F.max("loaded_at")).first()[0]
+        partial = daily_activity(batch, allowance).withColumn("last_arrival", F.lit(arrival).cast("timestamp"))
+        changelog.write_partial(partial, f"{out}/windows", batch_id)
+        changelog.maybe_snapshot(batch.sparkSession, f"{out}/windows", combine_activity, batch_id, snapshot_every)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_daily_activity(spark: SparkSession, out: str, allowance: str = "3 days", finished_only: bool = False) -> DataFrame:
-    table = versioned.read_current(spark, f"{out}/windows")
+    table = changelog.read_state(spark, f"{out}/windows", combine_activity)
     if finished_only:
         clock = table.agg(F.max("last_arrival")).first()[0]
         table = table.filter(F.col("window_start") + F.expr(f"INTERVAL 1 day + INTERVAL {allowance}") <= F.lit(clock))

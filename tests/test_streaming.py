@@ -8,7 +8,7 @@ from shelfrank.operators import shelf_state, split
 from shelfrank.operators.scoring import score_pairs
 from shelfrank.sources import csv_export
 from shelfrank.sources.tables import read_table, reader_vectors, shelf_log, title_vectors
-from shelfrank.streaming import jobs, versioned
+from shelfrank.streaming import jobs
 
 
 def _land_in_two_steps(spark, df, order_col, landing, run, n=4):
@@ -58,13 +58,14 @@ def test_state_counts_and_daily_activity(spark, log, tmp_out):
     landing = tmp_out + "/landing"
 
     def run():
-        jobs.run_latest_state(jobs.shelf_stream(spark, landing, 1), tmp_out + "/state", tmp_out + "/c1")
-        jobs.run_reader_counts(jobs.shelf_stream(spark, landing, 1), tmp_out + "/counts", tmp_out + "/c2")
-        jobs.run_daily_activity(jobs.shelf_stream(spark, landing, 1), tmp_out + "/daily", tmp_out + "/c3")
+        # Snapshots every other batch, so reads fold a snapshot with later partials.
+        jobs.run_latest_state(jobs.shelf_stream(spark, landing, 1), tmp_out + "/state", tmp_out + "/c1", 2)
+        jobs.run_reader_counts(jobs.shelf_stream(spark, landing, 1), tmp_out + "/counts", tmp_out + "/c2", 3)
+        jobs.run_daily_activity(jobs.shelf_stream(spark, landing, 1), tmp_out + "/daily", tmp_out + "/c3", "3 days", 2)
 
     _land_in_two_steps(spark, log, "loaded_at", landing, run)
-    assert _same(versioned.read_current(spark, tmp_out + "/state"), shelf_state.latest_state(log))
-    counts = versioned.read_current(spark, tmp_out + "/counts").select(*jobs.COUNT_COLUMNS)
+    assert _same(jobs.read_latest_state(spark, tmp_out + "/state"), shelf_state.latest_state(log))
+    counts = jobs.read_reader_counts(spark, tmp_out + "/counts")
     want = log.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_events"), F.count(F.when(F.col("is_read") == 1, 1)).alias("n_reads"),
         F.count(F.when(F.col("rating") != 0, 1)).alias("n_ratings"),
