@@ -89,3 +89,21 @@ def similar_sql(table: str, id_col: str, k: int = 500) -> str:
 
 EXACT_SIMILAR_READERS_SQL = similar_sql("reader_vectors", "user_id")
 EXACT_SIMILAR_BOOKS_SQL = similar_sql("title_vectors", "book_id")
+
+
+def to_nested(recs: DataFrame, query_col: str = "user_id", item_col: str = "book_id") -> DataFrame:
+    """Long-form lists as one row per query with ``recommendations`` ARRAY<STRUCT<item, score>> in rank order.
+
+    This is the shape MLlib's recommenders return; each row holds at most k entries.
+    """
+    grouped = recs.groupBy(query_col).agg(
+        F.sort_array(F.collect_list(F.struct("rank", F.col(item_col).alias(item_col), "score"))).alias("_r")
+    )
+    return grouped.select(
+        query_col, F.transform("_r", lambda x: F.struct(x[item_col].alias(item_col), x["score"].alias("score"))).alias("recommendations")
+    )
+
+
+def ranked_item_ids(nested: DataFrame, query_col: str = "user_id", item_col: str = "book_id") -> DataFrame:
+    """(query, ranked ids) from nested lists, keeping rank order."""
+    return nested.select(query_col, F.col(f"recommendations.{item_col}").alias("ranked"))
