@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import duckdb_cosine, duckdb_dot
-from shelfrank.operators.scoring import _TEST
+from shelfrank.operators.scoring import TEST_ROWS_SQL
 from shelfrank.operators.topk import exact_top_k, top_k_excluding
 
 
@@ -65,7 +65,7 @@ def recommend_sql(readers: str = "reader_vectors", k: int = 500) -> str:
 RECOMMEND_ALL_READERS_SQL = recommend_sql()
 
 RECOMMEND_READER_SUBSET_SQL = recommend_sql(
-    f"(SELECT * FROM reader_vectors WHERE user_id IN (SELECT user_id FROM {_TEST} t))"
+    f"(SELECT * FROM reader_vectors WHERE user_id IN (SELECT user_id FROM {TEST_ROWS_SQL} t))"
 )
 
 RECOMMEND_UNSEEN_BOOKS_SQL = _top_sql(
