@@ -9,6 +9,7 @@ partition and group counts yields the rows that come before, and a join adds the
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,3 +49,48 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order: list[Column], ou
     return joined.withColumn(out_col, F.col("_before") + F.col("_pos") - F.col("_first")).drop(
         "_pos", "_part", "_first", "_before"
     )
+
+
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 100_000
+
+
+def ordinal_by_buckets(
+    df: DataFrame, group_cols: list[str], lead_col: str, order: list[Column], out_col: str,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Like ``ordinal_within`` when the order starts with ``lead_col``, without materialising rows.
+
+    Global quantiles of ``lead_col`` (one pass over that column, fixed as literals)
+    cut every group into sub-groups along the order. Rows are counted per
+    (group, sub-group); a window over those counts, at most ``n_buckets`` per group,
+    gives each sub-group's offset; rows are numbered within their sub-group and the
+    offset added. A heavy group spreads over its sub-groups, and since rows that tie
+    on the whole order are identical, the result is the same on every run.
+
+    By default the number of cut points follows the row count, so a sub-group holds
+    about ``ROWS_PER_BUCKET`` rows times the group's share of all rows.
+    """
+    source = F.coalesce(F.col(lead_col).cast("double"), F.lit(float("-inf")))
+    staged = df.withColumn("_lead", source)
+    if n_buckets is None:
+        n_buckets = min(MAX_BUCKETS, max(1, -(-staged.count() // ROWS_PER_BUCKET)))
+    splits = []
+    if n_buckets > 1:
+        cuts = staged.approxQuantile("_lead", [i / n_buckets for i in range(1, n_buckets)], 0.5 / n_buckets)
+        splits = sorted(set(c for c in cuts if c is not None and c not in (float("inf"), float("-inf"))))
+    if splits:
+        # A binary search over the fixed cut points, run in the JVM.
+        bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol="_lead", outputCol="_bkd")
+        tagged = bucketizer.transform(staged).withColumn("_bk", F.col("_bkd").cast("int")).drop("_lead", "_bkd")
+    else:
+        tagged = staged.withColumn("_bk", F.lit(0)).drop("_lead")
+    counts = tagged.groupBy(*group_cols, "_bk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group_cols, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    cond = [tagged["_bk"] == offsets["_bk"]] + [tagged[c].eqNullSafe(offsets[c]) for c in group_cols]
+    joined = tagged.join(offsets, cond).drop(offsets["_bk"])
+    for c in group_cols:
+        joined = joined.drop(offsets[c])
+    local = F.row_number().over(Window.partitionBy(*group_cols, "_bk").orderBy(*order)) - 1
+    return joined.withColumn(out_col, F.col("_before") + local).drop("_bk", "_before")

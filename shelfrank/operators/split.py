@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import duckdb_draw, keyed_draw
-from shelfrank.operators.ordinal import ordinal_within
+from shelfrank.operators.ordinal import ordinal_by_buckets
 from shelfrank.sources.tables import SHELF_COLUMNS
 
 SPLIT_SEED = 20
@@ -35,7 +35,7 @@ def alternate_holdout(assigned: DataFrame) -> DataFrame:
     """Move the even-numbered rows of each reader's validation and test rows to train."""
     held = assigned.filter(F.col("split") != "train")
     order = [F.col(c).asc_nulls_first() for c in ["book_id", "is_read", "rating", "is_reviewed", "updated_at", "loaded_at"]]
-    numbered = ordinal_within(held, ["split", "user_id"], order, "_ord")
+    numbered = ordinal_by_buckets(held, ["split", "user_id"], "book_id", order, "_ord")
     # _ord is 0-based: an odd _ord is an even row number.
     moved = numbered.select(
         *SHELF_COLUMNS,

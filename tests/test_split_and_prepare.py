@@ -92,3 +92,24 @@ def test_split_job_writes_three_tables_and_reruns(spark, small_dir, tmp_out):
     assert back.count() == shelf_log(spark, small_dir).count()
     assert set(r.split for r in back.select("split").distinct().collect()) == {"train", "validation", "test"}
     assert back.select(*SHELF_COLUMNS).exceptAll(shelf_log(spark, small_dir)).count() == 0
+
+
+def test_bucketed_ordinal_matches_row_number_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from shelfrank.operators.ordinal import ordinal_by_buckets
+
+    # A third of the rows share one group, with repeated and tied lead values.
+    rows = [(0 if i % 3 == 0 else i % 17, (i * 7919) % 2003, None if i % 11 == 0 else i % 5) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g INT, lead BIGINT, tie INT").repartition(5)
+    order = [F.col("lead").asc(), F.col("tie").asc_nulls_first()]
+    got = ordinal_by_buckets(df, ["g"], "lead", order, "pos", n_buckets=64)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1)
+    assert got.select("g", "lead", "tie", "pos").exceptAll(want.select("g", "lead", "tie", "pos")).count() == 0
+
+
+def test_split_with_many_buckets_matches_sql(spark, data_dir, monkeypatch):
+    from shelfrank.operators import ordinal
+
+    monkeypatch.setattr(ordinal, "ROWS_PER_BUCKET", 97)
+    assert_same_rows(split.split_interactions(shelf_log(spark, data_dir)), split.SPLIT_INTERACTIONS_SQL, data_dir)
