@@ -155,7 +155,7 @@ def ann_search(
     item_id: str,
     n_tables: int | None = None,
     search_k: int = -1,
-    chunk: int = CHUNK,
+    chunk: int | None = None,
     with_counts: bool = False,
 ) -> DataFrame:
     """Approximate top-k: (q, rank, i, score[, n_candidates]) over the first ``n_tables`` tables."""
@@ -167,6 +167,7 @@ def ann_search(
     if _dense_is_cheaper(item_index, items, item_id):
         return _masked_search(query_index, item_index, queries, items, k, metric, query_id, item_id, with_counts)
 
+    chunk = chunk or CHUNK
     # Bucket sizes: one row per (table, bucket), at most n_tables * 2^n_bits rows.
     sizes = item_index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_n"))
     q_sizes = query_index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_nq"))

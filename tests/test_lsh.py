@@ -75,3 +75,15 @@ def test_capped_search_lists_at_most_search_k(spark, small_dir):
     found = lsh.ann_search(q_index, i_index, rv, tv, 500, "dot", "user_id", "book_id", search_k=7, with_counts=True)
     assert found.groupBy("q").count().filter("count > 7").count() == 0
     assert found.filter("n_candidates > 7").count() == 0
+
+
+def test_chunked_bucket_path_matches_dense_path(spark, small_dir, monkeypatch):
+    tv = title_vectors(spark, small_dir)
+    dense = lsh.ann_similar(tv, "book_id", 40, n_tables=6, n_bits=3).collect()
+    monkeypatch.setattr(lsh, "DENSE_SHARE", 2.0)  # never dense: bucket chunks only
+    monkeypatch.setattr(lsh, "CHUNK", 16)  # many chunks per bucket
+    chunked = lsh.ann_similar(tv, "book_id", 40, n_tables=6, n_bits=3)
+    _check_lists(chunked, "query_id", "neighbor_id")
+    got = {(r.query_id, r.rank): (r.neighbor_id, round(r.score, 9)) for r in chunked.collect()}
+    want = {(r.query_id, r.rank): (r.neighbor_id, round(r.score, 9)) for r in dense}
+    assert got == want
