@@ -50,9 +50,12 @@ def vector_stats(vectors: DataFrame) -> tuple[int, int]:
     return int(n), int(d)
 
 
-def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None, codes: str | None = None) -> DataFrame:
-    """One row per block: ids ascending, their vectors flattened, optional per-id extras and codes."""
+def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None, codes: str | None = None,
+            skip: str | None = None) -> DataFrame:
+    """One row per block: ids ascending, their vectors flattened, optional per-id extras, codes and skip lists."""
     fields = [F.col(id_col).alias("id"), F.col("features").alias("v")]
+    if skip:
+        fields.append(F.col(skip).alias("s"))
     if extra:
         fields.append(F.col(extra).cast("int").alias("x"))
     if codes:
@@ -68,6 +71,9 @@ def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None =
         cols.append(F.transform("m", lambda m: m["x"]).alias("xs"))
     if codes:
         cols.append(F.flatten(F.transform("m", lambda m: m["c"])).alias("cs"))
+    if skip:
+        cols.append(F.transform("m", lambda m: F.size(m["s"])).alias("sn"))
+        cols.append(F.flatten(F.transform("m", lambda m: m["s"])).alias("ss"))
     return grouped.select(*cols)
 
 
@@ -145,7 +151,7 @@ def _emit(q_ids, rows, cols, ranks, i_ids, s, counts=None):
 
 
 def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, q_codes=None, i_codes=None,
-                 budget_cells=SCORE_CELLS):
+                 skip=None, budget_cells=SCORE_CELLS):
     """Score one query block against items (ids ascending), in memory-bounded query chunks.
 
     With bucket codes (one per table) only pairs sharing a bucket in some table are
@@ -162,13 +168,22 @@ def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, q_codes=No
                 hit |= qc[:, t][:, None] == i_codes[:, t][None, :]
             s[~hit] = -np.inf
             counts = hit.sum(axis=1).astype(np.int64)
+        if skip is not None:
+            lengths, flat = skip
+            starts = np.concatenate([[0], np.cumsum(lengths)])
+            for j in range(s.shape[0]):
+                ids = flat[starts[a + j] : starts[a + j + 1]]
+                if len(ids):
+                    pos = np.searchsorted(i_ids, ids)
+                    pos = pos[(pos < len(i_ids)) & (i_ids[np.minimum(pos, len(i_ids) - 1)] == ids)]
+                    s[j, pos] = -np.inf
         rows, cols, ranks = _top_rows(s, keep[a : a + step])
         if len(rows):
             yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s, counts)
 
 
 def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1, sequential: bool = False,
-                  with_codes: bool = False):
+                  with_codes: bool = False, with_skip: bool = False):
     """Arrow task code: score (query block, item block) rows.
 
     With ``n_item_blocks > 1`` every query block meets all item blocks in the same
@@ -187,6 +202,8 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
             qx = batch.column(names.index("q_xs")) if with_extra else None
             qcs = batch.column(names.index("q_cs")) if with_codes else None
             ics = batch.column(names.index("i_cs")) if with_codes else None
+            qsn = batch.column(names.index("q_sn")) if with_skip else None
+            qss = batch.column(names.index("q_ss")) if with_skip else None
             for r in range(batch.num_rows):
                 q_ids = _row_list(qi, r, np.int64)
                 if len(q_ids) == 0:
@@ -199,8 +216,9 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                 it = _row_list(iv, r, np.float64).reshape(len(i_ids), q.shape[1])
                 qc = _row_list(qcs, r, np.int64).reshape(len(q_ids), -1) if with_codes else None
                 ic = _row_list(ics, r, np.int64).reshape(len(i_ids), -1) if with_codes else None
+                sk = (_row_list(qsn, r, np.int64), _row_list(qss, r, np.int64)) if with_skip else None
                 if n_item_blocks <= 1:
-                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, sequential, qc, ic)
+                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, sequential, qc, ic, sk)
                     continue
                 key = (int(q_ids[0]), len(q_ids))
                 blocks = pending.setdefault(key, [])
@@ -216,7 +234,7 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                     gathered.clear()
                     gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order], all_ic)
                 all_ids, all_it, all_ic = gathered[sig]
-                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, sequential, qc, all_ic)
+                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, sequential, qc, all_ic, sk)
         if pending:
             raise RuntimeError("a query block did not meet every item block")
 
@@ -234,6 +252,7 @@ def block_candidates(
     query_block: int = QUERY_BLOCK,
     item_block: int = ITEM_BLOCK,
     codes: str | None = None,
+    skip: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Per query and item block, the best ``k`` (+ ``extra``) items: (q, i, score, r[, nc]).
 
@@ -255,11 +274,12 @@ def block_candidates(
     n_ib = max(1, math.ceil(n_items / item_block))
     items = items.filter(F.size("features") == dim)
     queries = queries.filter(F.size("features") == dim)
-    qb = _blocks(queries, query_id, n_qb, extra, codes).select(
+    qb = _blocks(queries, query_id, n_qb, extra, codes, skip).select(
         F.col("ids").alias("q_ids"),
         F.col("vecs").alias("q_vecs"),
         *([F.col("xs").alias("q_xs")] if extra else []),
         *([F.col("cs").alias("q_cs")] if codes else []),
+        *([F.col("sn").alias("q_sn"), F.col("ss").alias("q_ss")] if skip else []),
     )
     ib = _blocks(items, item_id, n_ib, None, codes).select(
         F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"), *([F.col("cs").alias("i_cs")] if codes else [])
@@ -272,8 +292,10 @@ def block_candidates(
         # Hash blocks can come out empty on tiny tables: count the ones that exist.
         present = ib.count()
         pairs = qb.repartition(n_qb).crossJoin(F.broadcast(ib))
-        scorer = _block_scorer(k, metric == "cosine", extra is not None, present, seq, codes is not None)
+        scorer = _block_scorer(k, metric == "cosine", extra is not None, present, seq, codes is not None, skip is not None)
         return pairs.mapInArrow(scorer, schema), 1
+    if skip:
+        raise ValueError("per-query skip lists need a broadcastable item table")
     # Block-level product: one (query block, item block) pair per task; the
     # per-query top-k over item blocks is merged afterwards.
     pairs = qb.repartition(n_qb).crossJoin(ib.repartition(n_ib))
@@ -305,6 +327,11 @@ def rank_candidates(cands: DataFrame, k: int) -> DataFrame:
     return cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select("q", "rank", "i", "score")
 
 
+def items_fit_broadcast(items: DataFrame, item_id: str) -> bool:
+    n, dim = vector_stats(items.select(F.col(item_id).alias("id"), "features"))
+    return n * (dim * 4 + 16) <= BROADCAST_LIMIT_BYTES
+
+
 def top_k_excluding(
     queries: DataFrame,
     items: DataFrame,
@@ -315,13 +342,23 @@ def top_k_excluding(
 ) -> DataFrame:
     """Exact top-k by inner product, leaving out each query's excluded items.
 
-    A query with ``s`` excluded items keeps its best ``k + s`` per item block, which
-    always contains its best ``k`` allowed items; the excluded pairs are then removed
-    by an anti join and the rest ranked.
+    With a broadcastable item table, each query carries its excluded items (at most
+    the item table, whose size is checked) into its block and they are masked in the
+    task, so the ranks it emits are final. Otherwise a query with ``s`` excluded
+    items keeps its best ``k + s`` per item block, which always contains its best
+    ``k`` allowed items; the excluded pairs are then removed by an anti join and the
+    rest ranked.
     """
     item_ids = items.select(F.col(item_id).alias("i"))
     excl = excluded_pairs.select(F.col(query_id).alias("q"), F.col(item_id).alias("i")).distinct()
     excl = excl.join(item_ids, "i", "left_semi")
+    if items_fit_broadcast(items, item_id):
+        lists = excl.groupBy("q").agg(F.collect_list("i").alias("_skip"))
+        q = queries.join(lists.withColumnRenamed("q", query_id), query_id, "left").withColumn(
+            "_skip", F.coalesce(F.col("_skip"), F.array().cast("array<bigint>"))
+        )
+        cands, _ = block_candidates(q, items, k, "dot", query_id, item_id, skip="_skip")
+        return cands.select(F.col("q").alias(query_id), F.col("r").alias("rank"), F.col("i").alias(item_id), "score")
     counts = excl.groupBy("q").agg(F.count(F.lit(1)).alias("_x"))
     q = queries.join(counts.withColumnRenamed("q", query_id), query_id, "left").fillna(0, subset=["_x"])
     cands, _ = block_candidates(q, items, k, "dot", query_id, item_id, extra="_x")

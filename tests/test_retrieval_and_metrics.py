@@ -69,7 +69,10 @@ def test_k_larger_than_items_lists_everything(spark, toy):
     assert got.groupBy("query_id").count().filter("count != 4").count() == 0
 
 
-def test_unseen_excludes_shelved(spark, toy):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_unseen_excludes_shelved(spark, toy, broadcast, monkeypatch):
+    if not broadcast:
+        monkeypatch.setattr(topk, "BROADCAST_LIMIT_BYTES", 0)
     queries, items = toy
     q = _vectors(spark, queries, "user_id")
     it = _vectors(spark, items, "book_id")
