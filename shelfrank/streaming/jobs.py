@@ -8,7 +8,8 @@ run it repeatedly; ``max_files_per_trigger`` bounds the size of a micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import dot
@@ -45,15 +46,51 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def run_ingest(stream: DataFrame, out: str, checkpoint: str, watermark: str = "1 hour") -> None:
-    """Append the log to ``out`` dropping rows delivered twice.
+def run_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
+    """Append the log to ``out`` dropping rows delivered twice, in any order of arrival.
 
-    Repeats are equal in all seven columns, loaded_at included, so deduplication
-    keyed on all columns with a watermark on loaded_at (the arrival clock) catches
-    them in any micro-batch while letting old keys leave the state store.
+    Repeats are equal in all seven columns, loaded_at included, so they share an
+    arrival period. Each micro-batch removes its own repeats, then anti-joins
+    against the rows already ingested for the periods it touches (partition pruning
+    keeps that read to those periods), and writes what is new under its own batch
+    folder, partitioned by period. A replayed batch rewrites its folder and never
+    compares with itself, and no row is dropped for arriving late.
     """
-    deduped = stream.withWatermark("loaded_at", watermark).dropDuplicates(SHELF_COLUMNS)
-    _run(deduped.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*SHELF_COLUMNS).withColumn("load_period", _load_period()).dropDuplicates()
+        periods = [r["load_period"] for r in rows.select("load_period").distinct().collect()]
+        seen = _ingested(spark, out)
+        if seen is not None and periods:
+            seen = seen.filter(F.col("load_period").isin(periods) & (F.col("batch") != batch_id))
+            seen = seen.select(*SHELF_COLUMNS, "load_period")
+            cond = [rows[c].eqNullSafe(seen[c]) for c in SHELF_COLUMNS] + [rows["load_period"] == seen["load_period"]]
+            rows = rows.join(seen, cond, "left_anti")
+        rows.write.mode("overwrite").partitionBy("load_period").parquet(f"{out}/batch={batch_id}")
+
+    _run(stream.writeStream.foreachBatch(ingest), checkpoint)
+
+
+LOAD_PERIOD_DAYS = 32
+
+
+def _load_period() -> Column:
+    """Arrival period of loaded_at: whole 32-day spans since the epoch, independent of time zone."""
+    return F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000 * LOAD_PERIOD_DAYS)).cast("int")
+
+
+def _ingested(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", out).parquet(f"{out}/batch=*")
+    except AnalysisException as err:
+        if (err.getCondition() or "") == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def read_ingested(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).select(*SHELF_COLUMNS)
 
 
 def run_assign_split(stream: DataFrame, out: str, checkpoint: str) -> None:

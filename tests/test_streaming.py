@@ -15,7 +15,8 @@ def _land_in_two_steps(spark, df, order_col, landing, run, n=4):
     ranked = df.withColumn("_slice", F.ntile(n).over(Window.orderBy(order_col)))
     for step in (range(0, n // 2), range(n // 2, n)):
         for s in step:
-            ranked.filter(F.col("_slice") == s + 1).drop("_slice").coalesce(1).write.mode("append").parquet(landing)
+            part = ranked.filter(F.col("_slice") == s + 1)
+            part.drop(*[c for c in part.columns if c.startswith("_")]).coalesce(1).write.mode("append").parquet(landing)
         run()
 
 
@@ -34,10 +35,19 @@ def test_ingest_drops_repeats_across_batches(spark, log, tmp_out):
     doubled = log.unionByName(log)
     _land_in_two_steps(spark, doubled, "loaded_at", landing,
                        lambda: jobs.run_ingest(jobs.shelf_stream(spark, landing, 1), tmp_out + "/out", tmp_out + "/ckpt"))
-    got = spark.read.parquet(tmp_out + "/out")
+    got = jobs.read_ingested(spark, tmp_out + "/out")
     assert _same(got, log.distinct())
 
 
+def test_ingest_loses_nothing_when_files_land_out_of_order(spark, log, tmp_out):
+    landing = tmp_out + "/landing"
+    # Newest rows land first and every row arrives twice.
+    doubled = log.unionByName(log).withColumn("_newest_first", -F.unix_micros("loaded_at"))
+    _land_in_two_steps(spark, doubled, "_newest_first", landing,
+                       lambda: jobs.run_ingest(jobs.shelf_stream(spark, landing, 1), tmp_out + "/out", tmp_out + "/ckpt"))
+    assert _same(jobs.read_ingested(spark, tmp_out + "/out"), log.distinct())
+
+
 def test_assign_split_and_scoring_streams(spark, log, small_dir, tmp_out):
     landing = tmp_out + "/landing"
     rv, tv = reader_vectors(spark, small_dir), title_vectors(spark, small_dir)
