@@ -53,6 +53,7 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order: list[Column], ou
 
 ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 100_000
+GRID = 4096
 
 
 def ordinal_by_buckets(
@@ -73,12 +74,19 @@ def ordinal_by_buckets(
     """
     source = F.coalesce(F.col(lead_col).cast("double"), F.lit(float("-inf")))
     staged = df.withColumn("_lead", source)
+    # One pass yields the row count and a fine grid of quantiles; the cut points are
+    # taken from the grid, and only very large inputs need a second, finer pass.
+    grid = [i / GRID for i in range(1, GRID)]
+    first = staged.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_lead", grid, 4 * GRID).alias("q")).first()
     if n_buckets is None:
-        n_buckets = min(MAX_BUCKETS, max(1, -(-staged.count() // ROWS_PER_BUCKET)))
-    splits = []
-    if n_buckets > 1:
+        n_buckets = min(MAX_BUCKETS, max(1, -(-first["n"] // ROWS_PER_BUCKET)))
+    cuts = []
+    if 1 < n_buckets <= GRID:
+        step = GRID / n_buckets
+        cuts = [first["q"][round(i * step) - 1] for i in range(1, n_buckets)]
+    elif n_buckets > GRID:
         cuts = staged.approxQuantile("_lead", [i / n_buckets for i in range(1, n_buckets)], 0.5 / n_buckets)
-        splits = sorted(set(c for c in cuts if c is not None and c not in (float("inf"), float("-inf"))))
+    splits = sorted(set(c for c in cuts if c is not None and c not in (float("inf"), float("-inf"))))
     if splits:
         # A binary search over the fixed cut points, run in the JVM.
         bucketizer = Bucketizer(splits=[float("-inf"), *splits, float("inf")], inputCol="_lead", outputCol="_bkd")

@@ -57,8 +57,8 @@ def prepare_training_rows(split_rows: DataFrame, fraction: float = 0.6, seed: in
 def sample_readers(rows: DataFrame, fraction: float = 0.01, seed: int = SPLIT_SEED) -> DataFrame:
     """Keyed Bernoulli sample of the distinct readers of ``rows``."""
     fraction = validate_fraction(fraction)
-    readers = rows.select("user_id").distinct()
-    return readers.filter(keyed_draw("sample", seed, "user_id") < F.lit(fraction))
+    # The draw depends on the reader alone, so filtering first shrinks the distinct's shuffle.
+    return rows.filter(keyed_draw("sample", seed, "user_id") < F.lit(fraction)).select("user_id").distinct()
 
 
 def sample_test_readers(split_rows: DataFrame, fraction: float = 0.01, seed: int = SPLIT_SEED) -> DataFrame:

@@ -94,7 +94,8 @@ def test_split_job_writes_three_tables_and_reruns(spark, small_dir, tmp_out):
     assert back.select(*SHELF_COLUMNS).exceptAll(shelf_log(spark, small_dir)).count() == 0
 
 
-def test_bucketed_ordinal_matches_row_number_with_a_hot_group(spark):
+@pytest.mark.parametrize("n_buckets", [64, 5000])
+def test_bucketed_ordinal_matches_row_number_with_a_hot_group(spark, n_buckets):
     from pyspark.sql import Window
 
     from shelfrank.operators.ordinal import ordinal_by_buckets
@@ -103,7 +104,7 @@ def test_bucketed_ordinal_matches_row_number_with_a_hot_group(spark):
     rows = [(0 if i % 3 == 0 else i % 17, (i * 7919) % 2003, None if i % 11 == 0 else i % 5) for i in range(6000)]
     df = spark.createDataFrame(rows, "g INT, lead BIGINT, tie INT").repartition(5)
     order = [F.col("lead").asc(), F.col("tie").asc_nulls_first()]
-    got = ordinal_by_buckets(df, ["g"], "lead", order, "pos", n_buckets=64)
+    got = ordinal_by_buckets(df, ["g"], "lead", order, "pos", n_buckets=n_buckets)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1)
     assert got.select("g", "lead", "tie", "pos").exceptAll(want.select("g", "lead", "tie", "pos")).count() == 0
 
