@@ -175,7 +175,6 @@ def ann_search(
         "table_no", "bucket", F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk)).cast("int").alias("_chunks"),
         F.greatest(F.lit(1), F.ceil(F.col("_nq") / chunk)).cast("int").alias("_qchunks"),
     )
-    sizes = sizes.persist()
     i_chunks = _chunked(item_index, items, item_id, sizes.select("table_no", "bucket", "_chunks"))
     q_chunks = _chunked(
         query_index, queries, query_id, sizes.select("table_no", "bucket", F.col("_qchunks").alias("_chunks"))
@@ -275,7 +274,7 @@ def ann_similar(vectors: DataFrame, id_col: str, k: int = 500, n_tables: int = 2
     """Approximate top-k neighbours by cosine among the vectors of one table."""
     n, dim = vector_stats(vectors.select(F.col(id_col).alias("id"), "features"))
     bits = n_bits or choose_bits(n, k, n_tables, SPREAD["cosine"])
-    index = build_index(vectors, id_col, n_tables, bits, seed, dim).persist()
+    index = build_index(vectors, id_col, n_tables, bits, seed, dim)
     out = ann_search(index, index, vectors, vectors, k, "cosine", id_col, id_col, search_k=search_k)
     return out.select(F.col("q").alias("query_id"), "rank", F.col("i").alias("neighbor_id"), "score")
 
@@ -296,6 +295,6 @@ def ann_recommend(reader_vectors: DataFrame, title_vectors: DataFrame, k: int =
     n, _ = vector_stats(title_vectors.select(F.col("book_id").alias("id"), "features"))
     bits = n_bits or choose_bits(n, k, n_tables, SPREAD["dot"])
     q_index, i_index = inner_product_indexes(reader_vectors, title_vectors, "user_id", "book_id", n_tables, bits, seed)
-    out = ann_search(q_index.persist(), i_index.persist(), reader_vectors, title_vectors, k, "dot", "user_id", "book_id",
+    out = ann_search(q_index, i_index, reader_vectors, title_vectors, k, "dot", "user_id", "book_id",
                      search_k=search_k)
     return out.select(F.col("q").alias("user_id"), "rank", F.col("i").alias("book_id"), "score")
