@@ -31,3 +31,17 @@ def reader_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def title_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "title_vectors", ["book_id", "features"])
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    ``mode`` is Spark's save mode: the default refuses to replace existing output,
+    ``overwrite`` replaces it. ``partition_by`` writes one folder per value, so later
+    reads that filter on those columns skip the other folders.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -114,3 +114,16 @@ def test_split_with_many_buckets_matches_sql(spark, data_dir, monkeypatch):
 
     monkeypatch.setattr(ordinal, "ROWS_PER_BUCKET", 97)
     assert_same_rows(split.split_interactions(shelf_log(spark, data_dir)), split.SPLIT_INTERACTIONS_SQL, data_dir)
+
+
+def test_write_table_modes(spark, tmp_out):
+    from pyspark.errors import AnalysisException
+
+    from shelfrank.sources.tables import write_table
+
+    df = spark.createDataFrame([(1, "train"), (2, "test")], "user_id BIGINT, split STRING")
+    back = write_table(df, tmp_out + "/t", partition_by=["split"])
+    assert back.count() == 2
+    with pytest.raises(AnalysisException):
+        write_table(df, tmp_out + "/t")
+    assert write_table(df, tmp_out + "/t", mode="overwrite").count() == 2
