@@ -237,6 +237,31 @@ def run_daily_activity(stream: DataFrame, out: str, checkpoint: str, allowance:
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
+FINISHED_COLUMNS = ["book_id", "window_start", "n_events", "n_rated"]
+
+
+def run_finished_windows(stream: DataFrame, out: str, checkpoint: str, allowance_days: int = 3) -> None:
+    """Write each (book, day) window once it is finished, with its on-time counts.
+
+    On-time rows are grouped by book and by the window's close (end plus the
+    allowance), with a watermark on that close: rows arrive in loaded_at order and an
+    on-time row arrives before its close, so the watermark (latest close seen minus
+    one day plus the allowance) never drops one, and Spark emits a window in append
+    mode once the watermark passes its close. The file sink makes the output exactly
+    once across restarts. Late rows are not part of these counts (see the late report).
+    """
+    span = allowance_days + 1
+    timed = daily_activity_rows(stream, f"{allowance_days} days").filter("on_time")
+    timed = timed.withColumn("close", F.col("window_start") + F.expr(f"INTERVAL {span} days"))
+    counts = (
+        timed.withWatermark("close", f"{span} days")
+        .groupBy("book_id", "close")
+        .agg(F.count(F.lit(1)).alias("n_events"), F.count(F.when(F.col("rating") != 0, 1)).alias("n_rated"))
+        .select("book_id", (F.col("close") - F.expr(f"INTERVAL {span} days")).alias("window_start"), "n_events", "n_rated")
+    )
+    _run(counts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+
+
 def read_daily_activity(spark: SparkSession, out: str, allowance: str = "3 days", finished_only: bool = False) -> DataFrame:
     table = changelog.read_state(spark, f"{out}/windows", combine_activity)
     if finished_only:

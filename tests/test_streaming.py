@@ -72,6 +72,7 @@ def test_state_counts_and_daily_activity(spark, log, tmp_out):
         jobs.run_latest_state(jobs.shelf_stream(spark, landing, 1), tmp_out + "/state", tmp_out + "/c1", 2)
         jobs.run_reader_counts(jobs.shelf_stream(spark, landing, 1), tmp_out + "/counts", tmp_out + "/c2", 3)
         jobs.run_daily_activity(jobs.shelf_stream(spark, landing, 1), tmp_out + "/daily", tmp_out + "/c3", "3 days", 2)
+        jobs.run_finished_windows(jobs.shelf_stream(spark, landing, 1), tmp_out + "/finished", tmp_out + "/c4")
 
     _land_in_two_steps(spark, log, "loaded_at", landing, run)
     assert _same(jobs.read_latest_state(spark, tmp_out + "/state"), shelf_state.latest_state(log))
@@ -84,6 +85,12 @@ def test_state_counts_and_daily_activity(spark, log, tmp_out):
     )
     assert _same(counts, want)
     assert _same(jobs.read_daily_activity(spark, tmp_out + "/daily"), jobs.daily_activity(log))
+    # Finished windows are emitted once, with their complete on-time counts.
+    finished = spark.read.parquet(tmp_out + "/finished").select(*jobs.FINISHED_COLUMNS)
+    assert finished.count() > 0
+    assert finished.groupBy("book_id", "window_start").count().filter("count > 1").count() == 0
+    full = jobs.daily_activity(log).select(*jobs.FINISHED_COLUMNS)
+    assert finished.exceptAll(full).count() == 0
     late = spark.read.parquet(tmp_out + "/daily/late")
     assert late.count() == jobs.daily_activity(log).agg(F.sum("n_late")).first()[0]
 
