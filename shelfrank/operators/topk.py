@@ -272,6 +272,8 @@ def block_candidates(
     parallel = spark.sparkContext.defaultParallelism
     n_qb = max(1, math.ceil(n_queries / query_block), min(4 * parallel, math.ceil(n_queries / 128)))
     n_ib = max(1, math.ceil(n_items / item_block))
+    # Tasks in flight at once: a few per core, however many blocks there are.
+    max_parts = 4 * parallel
     items = items.filter(F.size("features") == dim)
     queries = queries.filter(F.size("features") == dim)
     qb = _blocks(queries, query_id, n_qb, extra, codes, skip).select(
@@ -291,14 +293,17 @@ def block_candidates(
         # keeps a running top-k, so its output is already final.
         # Hash blocks can come out empty on tiny tables: count the ones that exist.
         present = ib.count()
-        pairs = qb.repartition(n_qb).crossJoin(F.broadcast(ib))
+        # Several query blocks may share a partition; the scorer handles them one by one.
+        pairs = qb.repartition(min(n_qb, max_parts)).crossJoin(F.broadcast(ib))
         scorer = _block_scorer(k, metric == "cosine", extra is not None, present, seq, codes is not None, skip is not None)
         return pairs.mapInArrow(scorer, schema), 1
     if skip:
         raise ValueError("per-query skip lists need a broadcastable item table")
     # Block-level product: one (query block, item block) pair per task; the
     # per-query top-k over item blocks is merged afterwards.
-    pairs = qb.repartition(n_qb).crossJoin(ib.repartition(n_ib))
+    q_parts = min(n_qb, max_parts)
+    i_parts = max(1, min(n_ib, max_parts // q_parts))
+    pairs = qb.repartition(q_parts).crossJoin(ib.repartition(i_parts))
     scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None, 1, seq, codes is not None), schema)
     return scored, n_ib
 
