@@ -50,6 +50,25 @@ def vector_stats(vectors: DataFrame) -> tuple[int, int]:
     return int(n), int(d)
 
 
+def pair_stats(queries: DataFrame, items: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
+    """``vector_stats`` of both tables from a single job (one small row per side and length)."""
+    sides = [
+        t.groupBy(F.size("features").alias("d")).count().withColumn("side", F.lit(name))
+        for name, t in (("q", queries), ("i", items))
+    ]
+    rows = sides[0].unionByName(sides[1]).collect()
+    out = []
+    for name in ("q", "i"):
+        mine = [r for r in rows if r["side"] == name]
+        if not mine:
+            out.append((0, 0))
+            continue
+        n = sum(r["count"] for r in mine)
+        d = sorted(mine, key=lambda r: (-r["count"], r["d"]))[0]["d"]
+        out.append((int(n), int(d)))
+    return out[0], out[1]
+
+
 def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None, codes: str | None = None,
             skip: str | None = None) -> DataFrame:
     """One row per block: ids ascending, their vectors flattened, optional per-id extras, codes and skip lists."""
@@ -262,8 +281,7 @@ def block_candidates(
     """
     if metric not in ("dot", "cosine"):
         raise ValueError(f"metric must be 'dot' or 'cosine', got {metric!r}")
-    n_items, dim = vector_stats(items.select(F.col(item_id).alias("id"), "features"))
-    n_queries, _ = vector_stats(queries.select(F.col(query_id).alias("id"), "features"))
+    (n_queries, _), (n_items, dim) = pair_stats(queries.select("features"), items.select("features"))
     spark = queries.sparkSession
     schema = CANDIDATE_SCHEMA + (", nc BIGINT" if codes else "")
     if n_items == 0 or n_queries == 0:
