@@ -2,17 +2,19 @@
 
 Scoring every query against every item is the definition of exact retrieval, but
 the pairs never become rows. Both tables are cut into blocks of bounded size (a
-hash of the id picks the block, so blocks stay balanced however ids are spread).
-Each task takes one query block and one item block, scores them as dense NumPy
-arrays, and emits only each query's best candidates from that item block. A final
-per-query top-k (a window with a group limit, so the partial limit runs before the
-shuffle) merges the item blocks; with a single item block the in-task ranking is
-already final and no shuffle is needed.
-
-The item blocks are broadcast when the item table is below a checked size;
-otherwise query and item blocks are paired by a block-level product, one pair per
-task. Either way no task holds more than one query block and one item block (or
-the broadcast item table).
+hash of the id picks the block, so blocks stay balanced however ids are spread),
+and scoring runs on dense NumPy arrays inside Arrow tasks.
+
+* When the item table is below a checked size it is broadcast: a task gathers all
+  item blocks for each of its query blocks, scores query chunks against every item
+  (at most ``SCORE_CELLS`` scores at a time) and emits each query's final top-k.
+  No merge shuffle follows.
+* Otherwise query and item blocks are paired by a block-level product; each task
+  emits each query's best k from one item block, and a per-query window with a
+  group limit (partial limits run before the shuffle) merges the item blocks.
+
+Ties go to the smaller item id everywhere: items in a block are in id order and
+selections are stable. Only k rows per query (or per query and item block) leave a task.
 """
 
 from __future__ import annotations
