@@ -8,12 +8,18 @@ Index
     The index is rows ``(table_no, bucket, id)``, computed per Arrow batch.
 
 Search (``search_k = -1``)
-    Queries meet the items of their own bucket, table by table. Members of a
-    bucket are cut into chunks of bounded size, and one task scores one query
-    chunk against one item chunk of the same bucket exactly, keeping each query's
-    best ``k``. A large bucket therefore becomes many bounded tasks instead of one,
-    and at most ``n_tables * k`` candidates per query become rows; a final per-query
-    top-k over the distinct candidates gives the list. Every listed score is exact.
+    A query's candidates are all items that share its bucket in at least one table,
+    and every candidate is scored exactly. Two plans compute the same result:
+
+    * masked dense blocks, when the item table is broadcastable and a query's
+      buckets are expected to cover a sizeable share of the items: each vector
+      carries its bucket codes, query blocks are scored against all items as in
+      exact search with non-candidates masked out, and only the final k leave a task;
+    * bucket chunks otherwise: members of a bucket are cut into chunks of bounded
+      size, one task scores one query chunk against one item chunk of the same
+      bucket and keeps each query's best k, so a crowded bucket becomes many
+      bounded tasks and at most ``n_tables * k`` candidates per query become rows;
+      a per-query top-k over the distinct candidates gives the list.
 
 Search with a cap (``search_k >= 0``)
     A query visits its buckets in table order and, within a bucket, items in
