@@ -101,7 +101,13 @@ def test_unseen_excludes_shelved(spark, toy, broadcast, monkeypatch):
         ("similar_books", lambda s, d: retrieval.similar(title_vectors(s, d), "book_id")),
     ],
 )
-def test_evaluation_matches_sql(spark, data_dir, name, build):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_evaluation_matches_sql(spark, folder, name, build):
+    import os
+
+    from tests.conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
     sql = {
         "score": scoring.SCORE_PAIRS_SQL,
         "rmse": scoring.RMSE_ON_TEST_SQL,
