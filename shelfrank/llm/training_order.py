@@ -35,6 +35,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEQUENCE_TOKENS = 2_048
 SHARD_SEQUENCES = 8_192
+#: Sequences that a task gathers before it passes them on.
+SEQUENCES_AT_ONCE = 128
 ORDER_KEY = 20_240_229
 ROUNDS = 6
 TOKEN_TYPE = "<u2"
@@ -81,43 +83,39 @@ def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], sequence_tokens: in
         import tiktoken
 
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        waiting = np.zeros(0, TOKEN_TYPE)
-        owners: list[tuple[int, int | None]] = []  # position in ``waiting`` from which a document runs
-        part, place = 0, 0
-
-        def cut(count: int, tokens: np.ndarray) -> pa.RecordBatch:
+        waiting: list[np.ndarray] = []
+        owners: list[tuple[int, int | None]] = []  # position in ``waiting`` where each document begins
+        size = part = place = 0
+
+        def cut(final: bool) -> pa.RecordBatch:
+            """Turn the waiting tokens into sequences; only the final cut fills one up."""
+            nonlocal waiting, owners, size, place
+            tokens = np.concatenate(waiting)
+            count = -(-size // sequence_tokens) if final else size // sequence_tokens
+            done = count * sequence_tokens
+            rows = np.r_[tokens[:done], np.full(max(0, done - size), end, TOKEN_TYPE)].reshape(count, sequence_tokens)
             begins = np.array([at for at, _ in owners])
-            first = [owners[np.searchsorted(begins, i * sequence_tokens, "right") - 1][1] for i in range(count)]
-            rows = tokens[: count * sequence_tokens].reshape(count, sequence_tokens)
-            sizes = [min(sequence_tokens, len(waiting) - i * sequence_tokens) for i in range(count)]
+            first = [owners[i][1] for i in np.searchsorted(begins, np.arange(count) * sequence_tokens, "right") - 1]
+            sizes = np.minimum(sequence_tokens, size - np.arange(count) * sequence_tokens)
             columns = [
                 pa.array([part] * count, pa.int32()), pa.array(range(place, place + count), pa.int64()), pa.array(first, pa.int64()),
                 pa.array(sizes, pa.int32()), pa.array([row.tobytes() for row in rows], pa.binary()),
             ]
+            last = int(np.searchsorted(begins, done, "right")) - 1
+            owners = [(max(0, at - done), doc_id) for at, doc_id in owners[last:]]
+            waiting, size, place = [tokens[done:].copy()], max(0, size - done), place + count
             return pa.RecordBatch.from_arrays(columns, ["part", "place", "first_doc_id", "n_tokens", "tokens"])
 
         for batch in batches:
-            texts = []
-            size = len(waiting)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_ordinary(text.as_py() or "")
-                owners.append((size, doc_id))
-                texts.append(np.array([*ids, end], TOKEN_TYPE))
-                size += len(texts[-1])
-            if not texts:
-                continue
-            part = batch["part"][0].as_py()
-            waiting = np.concatenate([waiting, *texts])
-            count = len(waiting) // sequence_tokens
-            if count:
-                yield cut(count, waiting)
-                done = count * sequence_tokens
-                place += count
-                waiting = waiting[done:]
-                last = max(i for i, (at, _) in enumerate(owners) if at <= done)
-                owners = [(max(0, at - done), doc_id) for at, doc_id in owners[last:]]
-        if len(waiting):
-            yield cut(1, np.r_[waiting, np.full(sequence_tokens - len(waiting), end, TOKEN_TYPE)])
+            for number, doc_id, text in zip(batch["part"], batch["doc_id"], batch["text"]):
+                part = number.as_py()
+                owners.append((size, doc_id.as_py()))
+                waiting.append(np.array([*encoding.encode_ordinary(text.as_py() or ""), end], TOKEN_TYPE))
+                size += len(waiting[-1])
+                if size >= SEQUENCES_AT_ONCE * sequence_tokens:
+                    yield cut(final=False)
+        if size:
+            yield cut(final=True)
 
     numbered = docs.select("doc_id", "text", F.spark_partition_id().alias("part"))
     return numbered.mapInArrow(pack, "part INT, place BIGINT, first_doc_id BIGINT, n_tokens INT, tokens BINARY")
