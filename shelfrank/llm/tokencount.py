@@ -27,10 +27,9 @@ CONTEXT_TOKENS = 4096
 
 def merged_lengths(processor, pre_tokens: list[str]) -> list[int]:
     """Tokens of each pre-token by the tokenizer's own merges."""
-    # The tokenizer adds a space itself; a pre-token without one is shielded by a line feed.
-    spaced = [t[1:] if t[0] == " " else "\n" + t for t in pre_tokens]
-    encoded = processor.encode(spaced, num_threads=1)
-    return [len(ids) - (0 if t[0] == " " else 2) for t, ids in zip(pre_tokens, encoded)]
+    # The tokenizer puts a space before a text; a line feed keeps that from the pre-token.
+    encoded = processor.encode(["\n" + t for t in pre_tokens], num_threads=1)
+    return [len(ids) - 2 for ids in encoded]
 
 
 def whole_tokens(model: PieceModel, processor) -> dict[str, int]:
