@@ -36,16 +36,21 @@ def sample_texts(df: DataFrame, group_col: str, per_group: int, max_bytes: int)
     sizes = {r[0]: r[1] for r in usable.groupBy(group_col).count().collect()}
     if not sizes:
         return {}
-    draw = F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE))
     share = F.create_map(*[F.lit(x) for g, n in sizes.items() for x in (g, min(1.0, 1.5 * per_group / n))])
-    taken = (
-        usable.where((F.octet_length("text") <= max_bytes) & (draw < share[F.col(group_col)] * HASH_RANGE))
-        .groupBy(group_col, draw.alias("draw"))
+    taken = usable.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < share[F.col(group_col)] * HASH_RANGE)
+    return collect_texts(taken, group_col, per_group, max_bytes)
+
+
+def collect_texts(df: DataFrame, group_col: str, per_group: int, max_bytes: int) -> dict[object, list[str]]:
+    """The distinct texts of a small table, at most ``per_group`` of each group, in the order of their hashes."""
+    rows = (
+        df.where(F.octet_length("text") <= max_bytes)
+        .groupBy(group_col, F.xxhash64("text").alias("draw"))
         .agg(F.min("text").alias("text"))
         .collect()
     )
-    sample: dict[object, list[str]] = {g: [] for g in sorted(sizes, key=str)}
-    for row in sorted(taken, key=lambda r: r["draw"]):
+    sample: dict[object, list[str]] = {g: [] for g in sorted({r[0] for r in rows}, key=str)}
+    for row in sorted(rows, key=lambda r: r["draw"]):
         if len(sample[row[0]]) < per_group:
             sample[row[0]].append(row["text"])
-    return {g: texts for g, texts in sample.items() if texts}
+    return sample

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import is_held_out, read_documents, sample_texts
+from shelfrank.llm.common import HASH_RANGE, collect_texts, is_held_out, read_documents
 from shelfrank.runtime import ship_by_value
 from shelfrank.sources.tables import read_table
 
@@ -88,9 +88,24 @@ def build_model(good_texts: list[str], bad_texts: list[str]) -> QualityModel | N
     return QualityModel(good, bad, centre, scale, weights)
 
 
-def fit_quality(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, max_bytes: int = MAX_SAMPLE_BYTES) -> QualityModel | None:
-    """Fit on a bounded sample of ``text, quality`` rows; ``quality`` is 1 for good and 0 for bad."""
-    sample = sample_texts(labelled.where("quality IN (0, 1)"), "quality", texts_per_label, max_bytes)
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, max_bytes: int = MAX_SAMPLE_BYTES
+) -> QualityModel | None:
+    """Fit on a bounded sample of the labelled documents; ``quality`` is 1 for good and 0 for bad.
+
+    Ids are drawn from ``labels`` first. Only these few are sent to the documents, so no
+    text is shuffled but those of the sample.
+    """
+    marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").distinct()
+    sizes = {r["quality"]: r["count"] for r in marks.groupBy("quality").count().collect()}
+    if len(sizes) < 2:
+        return None
+    share = F.when(F.col("quality") == 1, min(1.0, 1.5 * texts_per_label / sizes[1])).otherwise(
+        min(1.0, 1.5 * texts_per_label / sizes[0])
+    )
+    drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < share * HASH_RANGE)
+    # Distinct ids, about three times ``texts_per_label`` at most.
+    sample = collect_texts(docs.join(F.broadcast(drawn), "doc_id"), "quality", texts_per_label, max_bytes)
     return build_model(sample.get(1, []), sample.get(0, []))
 
 
@@ -118,8 +133,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 def score_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of documents that are not held out."""
     docs = read_documents(spark, base_dir, "doc_id", "text")
-    labels = read_table(spark, base_dir, "labels", ["doc_id", "quality"]).where(F.col("doc_id").isNotNull() & ~is_held_out())
-    model = fit_quality(docs.join(labels, "doc_id").select("text", "quality"))
+    labels = read_table(spark, base_dir, "labels", ["doc_id", "quality"]).where(~is_held_out())
+    model = fit_quality(docs, labels)
     return score_quality(docs, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= GOOD_THRESHOLD).cast("int").alias("predicted")
     )
