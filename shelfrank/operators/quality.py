@@ -78,7 +78,10 @@ def vector_table_report(vectors: DataFrame, table_name: str) -> DataFrame:
         F.sum("_z").over(w_all).alias("n_zero"),
         F.sum("_nn").over(w_all).alias("n_null_elements"),
     )
-    return ranked.filter("_r = 1").select(
+    # An empty table still gets its row.
+    one_row = vectors.sparkSession.range(1).select(F.lit(1).alias("_r"))
+    counts = ["n_rows", "_n", "n_zero", "n_null_elements"]
+    return one_row.join(ranked, "_r", "left").fillna(0, subset=counts).select(
         F.lit(table_name).alias("table_name"),
         F.col("n_rows").cast("bigint"),
         F.col("_len").cast("int").alias("dimension"),

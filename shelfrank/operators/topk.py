@@ -32,43 +32,42 @@ ship_by_value(__name__)
 
 QUERY_BLOCK = 2048
 ITEM_BLOCK = 4096
+# Items per block when the item table is too large to broadcast: each block leaves k rows per query.
+LARGE_ITEM_BLOCK = 65_536
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Score cells (query x item) held at once per task: 8M doubles = 64 MB.
 SCORE_CELLS = 8 * 1024 * 1024
+TILE_CELLS = 128 * 1024
 
 CANDIDATE_SCHEMA = "q BIGINT, i BIGINT, score DOUBLE, r INT"
 
 
+def _count_and_length(per_length: list, table: str) -> tuple[int, int]:
+    """(rows, vector length) from one row per distinct length; more than one length is an error."""
+    if len(per_length) > 1:
+        common = max(per_length, key=lambda r: (r["count"], -r["d"]))
+        others = sum(r["count"] for r in per_length) - common["count"]
+        raise ValueError(f"{others} vectors of the {table} table do not have the length {common['d']} of the others")
+    return (int(per_length[0]["count"]), int(per_length[0]["d"])) if per_length else (0, 0)
+
+
 def vector_stats(vectors: DataFrame) -> tuple[int, int]:
-    """(rows, most common vector length) of a ``(id, features)`` table.
+    """(rows, vector length) of a ``(id, features)`` table.
 
     Only one row per distinct length reaches the driver.
     """
-    per_len = vectors.groupBy(F.size("features").alias("d")).count().collect()
-    if not per_len:
-        return 0, 0
-    n = sum(r["count"] for r in per_len)
-    d = sorted(per_len, key=lambda r: (-r["count"], r["d"]))[0]["d"]
-    return int(n), int(d)
+    return _count_and_length(vectors.groupBy(F.size("features").alias("d")).count().collect(), "vector")
 
 
 def pair_stats(queries: DataFrame, items: DataFrame) -> tuple[tuple[int, int], tuple[int, int]]:
     """``vector_stats`` of both tables from a single job (one small row per side and length)."""
     sides = [
         t.groupBy(F.size("features").alias("d")).count().withColumn("side", F.lit(name))
-        for name, t in (("q", queries), ("i", items))
+        for name, t in (("query", queries), ("item", items))
     ]
     rows = sides[0].unionByName(sides[1]).collect()
-    out = []
-    for name in ("q", "i"):
-        mine = [r for r in rows if r["side"] == name]
-        if not mine:
-            out.append((0, 0))
-            continue
-        n = sum(r["count"] for r in mine)
-        d = sorted(mine, key=lambda r: (-r["count"], r["d"]))[0]["d"]
-        out.append((int(n), int(d)))
-    return out[0], out[1]
+    query, item = (_count_and_length([r for r in rows if r["side"] == name], name) for name in ("query", "item"))
+    return query, item
 
 
 def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None, codes: str | None = None,
@@ -102,25 +101,23 @@ def _row_list(col: pa.ListArray, r: int, dtype) -> np.ndarray:
     return np.asarray(col[r].values.to_numpy(zero_copy_only=False), dtype=dtype)
 
 
-def _scores(q: np.ndarray, it: np.ndarray, cosine: bool, sequential: bool = False) -> np.ndarray:
+def _scores(q: np.ndarray, it: np.ndarray, cosine: bool) -> np.ndarray:
     """Inner products (or cosines) of every query row with every item row, in float64.
 
-    ``sequential`` sums the products element by element in array order, so a pair's
-    score does not depend on which other rows share the block (a matrix multiply
-    may round differently in different blocks).
+    Products are summed element by element in array order, so equal vectors get equal
+    scores wherever they stand; a matrix multiply may round them differently, and ties
+    would then not go to the smaller id. The sums run over tiles that fit the cache.
     """
-    if sequential:
-        s = q[:, 0:1] * it[:, 0][None, :]
+    s = np.empty((len(q), len(it)))
+    columns = np.ascontiguousarray(it.T)
+    step = max(1, TILE_CELLS // max(1, len(it)))
+    for a in range(0, len(q), step):
+        tile, rows = s[a : a + step], q[a : a + step]
+        np.multiply(rows[:, 0:1], columns[0], out=tile)
         for j in range(1, q.shape[1]):
-            s += q[:, j : j + 1] * it[:, j][None, :]
-        nq2 = (q * q).sum(axis=1) if cosine else None
-        ni2 = (it * it).sum(axis=1) if cosine else None
-    else:
-        s = q @ it.T
-        nq2 = np.einsum("ij,ij->i", q, q) if cosine else None
-        ni2 = np.einsum("ij,ij->i", it, it) if cosine else None
+            tile += rows[:, j : j + 1] * columns[j]
     if cosine:
-        denom = np.sqrt(nq2)[:, None] * np.sqrt(ni2)[None, :]
+        denom = np.sqrt((q * q).sum(axis=1))[:, None] * np.sqrt((it * it).sum(axis=1))[None, :]
         with np.errstate(divide="ignore", invalid="ignore"):
             s = np.where(denom == 0.0, 0.0, s / denom)
     return s
@@ -171,7 +168,7 @@ def _emit(q_ids, rows, cols, ranks, i_ids, s, counts=None):
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, q_codes=None, i_codes=None,
+def _score_block(q_ids, q, keep, i_ids, it, cosine, q_codes=None, i_codes=None,
                  skip=None, budget_cells=SCORE_CELLS):
     """Score one query block against items (ids ascending), in memory-bounded query chunks.
 
@@ -180,7 +177,7 @@ def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, q_codes=No
     """
     step = max(1, budget_cells // max(1, len(i_ids)))
     for a in range(0, len(q_ids), step):
-        s = _scores(q[a : a + step], it, cosine, sequential)
+        s = _scores(q[a : a + step], it, cosine)
         counts = None
         if q_codes is not None:
             qc = q_codes[a : a + step]
@@ -203,7 +200,7 @@ def _score_block(q_ids, q, keep, i_ids, it, cosine, sequential=False, q_codes=No
             yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s, counts)
 
 
-def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1, sequential: bool = False,
+def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1,
                   with_codes: bool = False, with_skip: bool = False):
     """Arrow task code: score (query block, item block) rows.
 
@@ -239,7 +236,7 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                 ic = _row_list(ics, r, np.int64).reshape(len(i_ids), -1) if with_codes else None
                 sk = (_row_list(qsn, r, np.int64), _row_list(qss, r, np.int64)) if with_skip else None
                 if n_item_blocks <= 1:
-                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, sequential, qc, ic, sk)
+                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, qc, ic, sk)
                     continue
                 key = (int(q_ids[0]), len(q_ids))
                 blocks = pending.setdefault(key, [])
@@ -255,7 +252,7 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                     gathered.clear()
                     gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order], all_ic)
                 all_ids, all_it, all_ic = gathered[sig]
-                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, sequential, qc, all_ic, sk)
+                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, qc, all_ic, sk)
         if pending:
             raise RuntimeError("a query block did not meet every item block")
 
@@ -291,11 +288,10 @@ def block_candidates(
     # Full blocks at scale; on small inputs, enough blocks to keep every core busy.
     parallel = spark.sparkContext.defaultParallelism
     n_qb = max(1, math.ceil(n_queries / query_block), min(4 * parallel, math.ceil(n_queries / 128)))
-    n_ib = max(1, math.ceil(n_items / item_block))
+    item_bytes = n_items * (dim * 4 + 16)
+    n_ib = max(1, math.ceil(n_items / (item_block if item_bytes <= BROADCAST_LIMIT_BYTES else LARGE_ITEM_BLOCK)))
     # Tasks in flight at once: a few per core, however many blocks there are.
     max_parts = 4 * parallel
-    items = items.filter(F.size("features") == dim)
-    queries = queries.filter(F.size("features") == dim)
     qb = _blocks(queries, query_id, n_qb, extra, codes, skip).select(
         F.col("ids").alias("q_ids"),
         F.col("vecs").alias("q_vecs"),
@@ -306,8 +302,6 @@ def block_candidates(
     ib = _blocks(items, item_id, n_ib, None, codes).select(
         F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"), *([F.col("cs").alias("i_cs")] if codes else [])
     )
-    seq = False
-    item_bytes = n_items * (dim * 4 + 16)
     if item_bytes <= BROADCAST_LIMIT_BYTES:
         # Each task scores one query block against every (broadcast) item block and
         # keeps a running top-k, so its output is already final.
@@ -315,16 +309,16 @@ def block_candidates(
         present = ib.count()
         # Several query blocks may share a partition; the scorer handles them one by one.
         pairs = qb.repartition(min(n_qb, max_parts)).crossJoin(F.broadcast(ib))
-        scorer = _block_scorer(k, metric == "cosine", extra is not None, present, seq, codes is not None, skip is not None)
+        scorer = _block_scorer(k, metric == "cosine", extra is not None, present, codes is not None, skip is not None)
         return pairs.mapInArrow(scorer, schema), 1
     if skip:
         raise ValueError("per-query skip lists need a broadcastable item table")
     # Block-level product: one (query block, item block) pair per task; the
     # per-query top-k over item blocks is merged afterwards.
-    q_parts = min(n_qb, max_parts)
-    i_parts = max(1, min(n_ib, max_parts // q_parts))
+    i_parts = min(n_ib, max(2, math.isqrt(max_parts)))
+    q_parts = min(n_qb, max(1, max_parts // i_parts))
     pairs = qb.repartition(q_parts).crossJoin(ib.repartition(i_parts))
-    scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None, 1, seq, codes is not None), schema)
+    scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None, 1, codes is not None), schema)
     return scored, n_ib
 
 

@@ -135,3 +135,21 @@ def test_validation_flags(spark):
     rows = rows.withColumn("updated_at", F.when(F.col("book_id") == 2, F.current_timestamp()))
     got = {r.book_id: (list(r.failed), r.valid) for r in quality.validate_rows(rows).collect()}
     assert got == {1: (["is_read", "rating", "is_reviewed", "updated_at"], False), 2: ([], True)}
+
+
+def test_only_one_carriage_return_and_no_control_characters_are_accepted(spark):
+    # Lines made up for the test.
+    lines = ["41,73,1,4,0", "41,73,1,4,0\r", "41,73,1,4,0\r\r", "41,73\r,1,4,0", "41,73\t,1,4,0", " user_id,book_id,is_read,rating,is_reviewed"]
+    df = spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)], "line_id BIGINT, source_file STRING, line STRING")
+    valid, quarantine = csv_export.convert_lines(df)
+    assert sorted(r.line_id for r in valid.collect()) == [0, 1]
+    assert sorted(r.line_id for r in quarantine.collect()) == [2, 3, 4]
+    lenient = {r.line_id: r for r in csv_export.parse_lines(df).collect()}
+    assert lenient[2].is_reviewed is None and lenient[3].book_id is None and lenient[4].book_id is None
+    assert lenient[5].user_id is None
+
+
+def test_an_empty_vector_table_is_reported(spark):
+    empty = spark.createDataFrame([], "id BIGINT, features ARRAY<FLOAT>")
+    row = quality.vector_table_report(empty, "vectors").first()
+    assert (row.table_name, row.n_rows, row.dimension, row.n_other_length) == ("vectors", 0, None, 0)
