@@ -37,7 +37,7 @@ LARGE_ITEM_BLOCK = 65_536
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Score cells (query x item) held at once per task: 8M doubles = 64 MB.
 SCORE_CELLS = 8 * 1024 * 1024
-TILE_CELLS = 128 * 1024
+TILE_CELLS = 32 * 1024
 
 CANDIDATE_SCHEMA = "q BIGINT, i BIGINT, score DOUBLE, r INT"
 
@@ -137,12 +137,12 @@ def _top_rows(s: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if kk >= ni:
         cols = np.argsort(-s, axis=1, kind="stable")
     else:
-        part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-        thr = np.take_along_axis(s, part, axis=1).min(axis=1)[:, None]
-        gt = s > thr
-        eq = s == thr
-        need = kk - gt.sum(axis=1, keepdims=True)
-        sel = gt | (eq & (np.cumsum(eq, axis=1) <= need))
+        least = np.partition(s, ni - kk, axis=1)[:, ni - kk][:, None]
+        sel = s >= least
+        # Where more items tie at the cut than fit, the first ones by id stay.
+        for r in np.flatnonzero(np.count_nonzero(sel, axis=1) > kk):
+            tied = np.flatnonzero(s[r] == least[r])
+            sel[r, tied[kk - np.count_nonzero(s[r] > least[r]) :]] = False
         cols = np.nonzero(sel)[1].reshape(nq, kk)
         vals = np.take_along_axis(s, cols, axis=1)
         cols = np.take_along_axis(cols, np.argsort(-vals, axis=1, kind="stable"), axis=1)
