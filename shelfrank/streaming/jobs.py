@@ -25,6 +25,9 @@ SHELF_SCHEMA = (
 LINES_SCHEMA = "line_id BIGINT, source_file STRING, line STRING"
 
 
+INGESTED_SCHEMA = SHELF_SCHEMA + ", load_period INT, batch BIGINT"
+
+
 def shelf_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SHELF_SCHEMA)
     if max_files_per_trigger:
@@ -82,7 +85,7 @@ def _load_period() -> Column:
 
 def _ingested(spark: SparkSession, out: str) -> DataFrame | None:
     try:
-        return spark.read.option("basePath", out).parquet(f"{out}/batch=*")
+        return spark.read.schema(INGESTED_SCHEMA).option("basePath", out).parquet(f"{out}/batch=*")
     except AnalysisException as err:
         if (err.getCondition() or "") == "PATH_NOT_FOUND":
             return None
@@ -90,7 +93,7 @@ def _ingested(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*SHELF_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(out).select(*SHELF_COLUMNS)
 
 
 def run_assign_split(stream: DataFrame, out: str, checkpoint: str) -> None:

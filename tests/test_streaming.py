@@ -39,6 +39,14 @@ def test_ingest_drops_repeats_across_batches(spark, log, tmp_out):
     assert _same(got, log.distinct())
 
 
+def test_ingest_accepts_a_first_file_without_rows(spark, log, tmp_out):
+    landing = tmp_out + "/landing"
+    for rows in (log.limit(0), log):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        jobs.run_ingest(jobs.shelf_stream(spark, landing, 1), tmp_out + "/out", tmp_out + "/ckpt")
+    assert _same(jobs.read_ingested(spark, tmp_out + "/out"), log.distinct())
+
+
 def test_ingest_loses_nothing_when_files_land_out_of_order(spark, log, tmp_out):
     landing = tmp_out + "/landing"
     # Newest rows land first and every row arrives twice.
