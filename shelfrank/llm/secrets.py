@@ -42,7 +42,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 MIN_ASSIGNED_VALUE = 12
 
-FALSE_DISCOVERY_RATE = 1e-3
+#: Strict, as identifiers in mixed case with digits look more random than prose does.
+FALSE_DISCOVERY_RATE = 1e-7
 #: Chance that two characters of ordinary text are equal, and that neighbours differ in kind.
 TEXT_COINCIDENCE = 0.065
 TEXT_CLASS_CHANGE = 0.08
