@@ -7,29 +7,18 @@ Index
     vectors at angle ``a`` share a bucket with probability ``(1 - a/pi)^n_bits``.
     The index is rows ``(table_no, bucket, id)``, computed per Arrow batch.
 
-Search (``search_k = -1``)
-    A query's candidates are all items that share its bucket in at least one table,
-    and every candidate is scored exactly. Two plans compute the same result:
-
-    * masked dense blocks, when the item table is broadcastable and a query's
-      buckets are expected to cover a sizeable share of the items: each vector
-      carries its bucket codes, query blocks are scored against all items as in
-      exact search with non-candidates masked out, and only the final k leave a task;
-    * bucket chunks otherwise: members of a bucket are cut into chunks of bounded
-      size, one task scores one query chunk against one item chunk of the same
-      bucket and keeps each query's best k, so a crowded bucket becomes many
-      bounded tasks and at most ``n_tables * k`` candidates per query become rows;
-      a per-query top-k over the distinct candidates gives the list.
-
-Search with a cap (``search_k >= 0``)
-    A query visits its buckets in table order and, within a bucket, items in
-    ascending id order; the first ``search_k`` distinct items visited are its
-    candidates. Only the first ``search_k`` members of each bucket are ever joined,
-    so the work per query is bounded by ``n_tables * search_k``.
-
-Inner-product search appends ``sqrt(M^2 - |x|^2)`` to every item (``M`` the largest
-item norm) and 0 to every query, which turns the largest inner product into the
-smallest angle; candidates are still ranked by the exact inner product.
+Full lists (``ann_top_k``)
+    Items lie in the buckets of one table, and queries visit several buckets, nearest
+    first, so a pair meets at most once. Queries of the same bucket visit the same
+    others: those reached by flipping the planes that the queries lie closest to. How
+    many buckets to visit is measured, not guessed: the exact neighbours of a few
+    sampled queries show how far the lists reach. The visited items stream past their
+    queries in one task, which keeps a running top k, so no candidate becomes a row
+    and no merge follows.
+
+Capped lists (``capped_search``)
+    A query's candidates are the ``search_k`` items that share its bucket in the most
+    tables, ties to the smaller id. This is the setting of index-size studies.
 """
 
 from __future__ import annotations
@@ -43,15 +32,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import dot
-from shelfrank.operators.topk import BROADCAST_LIMIT_BYTES, _block_scorer, block_candidates, rank_candidates, vector_stats
+from shelfrank.operators.topk import SCORE_CELLS, _scores, _top_rows, exact_top_k, pair_stats, rank_candidates, vector_stats
 from shelfrank.runtime import ship_by_value
 
 ship_by_value(__name__)
 
 INDEX_SCHEMA = "table_no INT, bucket BIGINT, id BIGINT"
-CHUNK = 1024
-# Expected candidate share above which masked dense scoring replaces bucket chunks.
-DENSE_SHARE = 0.05
+# Queries that one task scores together; fuller buckets are split.
+QUERY_BLOCK = 512
+TASK_ROWS = 2_000_000
+MAX_PROBE_BITS = 16
+# Share of the exact neighbours that the visited buckets must hold, and the queries it is measured on.
+TARGET_RECALL = 0.88
+SAMPLED_QUERIES = 200
 
 
 def planes(seed: int, n_tables: int, n_bits: int, dim: int) -> np.ndarray:
@@ -59,13 +52,11 @@ def planes(seed: int, n_tables: int, n_bits: int, dim: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((n_tables, n_bits, dim))
 
 
-# Expected candidates per query, as a multiple of k, that kept mean recall@k well
-# above 0.8 in trials on factor tables: cosine needs fewer than inner product,
-# whose augmented vectors crowd into fewer buckets.
-SPREAD = {"cosine": 12.0, "dot": 30.0}
+# Expected candidates per query, as a multiple of k, that kept mean recall@k well above 0.8 in trials on factor tables.
+SPREAD = 12.0
 
 
-def choose_bits(n_items: int, k: int, n_tables: int, spread: float = SPREAD["cosine"]) -> int:
+def choose_bits(n_items: int, k: int, n_tables: int, spread: float = SPREAD) -> int:
     """Bits per table so that a query meets about ``spread * k`` items over all tables."""
     if n_items <= 0:
         return 1
@@ -97,14 +88,12 @@ def _bucketer(seed: int, n_tables: int, n_bits: int, dim: int):
     return assign
 
 
-def build_index(vectors: DataFrame, id_col: str, n_tables: int = 20, n_bits: int = 8, seed: int = 20, dim: int | None = None,
-                hash_col: str = "features") -> DataFrame:
+def build_index(vectors: DataFrame, id_col: str, n_tables: int = 20, n_bits: int = 8, seed: int = 20,
+                dim: int | None = None) -> DataFrame:
     """Rows (table_no, bucket, id): one per table and vector."""
     if dim is None:
-        _, dim = vector_stats(vectors.select(F.col(id_col).alias("id"), F.col(hash_col).alias("features")))
-    src = vectors.select(F.col(id_col).alias("id"), F.col(hash_col).cast("array<double>").alias("h")).filter(
-        F.size("h") == dim
-    )
+        _, dim = vector_stats(vectors.select(F.col(id_col).alias("id"), "features"))
+    src = vectors.select(F.col(id_col).alias("id"), F.col("features").cast("array<double>"))
     return src.mapInArrow(_bucketer(seed, n_tables, n_bits, dim), INDEX_SCHEMA)
 
 
@@ -123,184 +112,184 @@ def load_index(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     return idx, params
 
 
-def augment_for_inner_product(queries: DataFrame, items: DataFrame, q_id: str, i_id: str) -> tuple[DataFrame, DataFrame]:
-    """Add ``h``: vectors whose angles order pairs like the inner product does."""
-    norm2 = F.aggregate(F.transform("features", lambda x: x.cast("double") * x.cast("double")), F.lit(0.0), lambda a, b: a + b)
-    m2 = items.agg(F.max(norm2).alias("m2")).first()["m2"] or 0.0
-    items = items.withColumn(
-        "h", F.concat(F.col("features").cast("array<double>"), F.array(F.sqrt(F.greatest(F.lit(m2) - norm2, F.lit(0.0)))))
-    )
-    queries = queries.withColumn("h", F.concat(F.col("features").cast("array<double>"), F.array(F.lit(0.0))))
-    return queries, items
+def _place(vectors: DataFrame, id_col: str, n_bits: int, seed: int, dim: int) -> DataFrame:
+    """(id, features, bucket, margins): the bucket in table 0, and the squared cosine to each of its planes."""
 
+    def place(batches):
+        p = planes(seed, 1, n_bits, dim)[0]
+        p /= np.linalg.norm(p, axis=1, keepdims=True)
+        for batch in batches:
+            v = np.asarray(batch.column(1).flatten(), dtype=np.float64).reshape(batch.num_rows, dim)
+            side = v @ p.T
+            norms = np.maximum((v * v).sum(axis=1, keepdims=True), np.finfo(float).tiny)
+            buckets = (side >= 0.0) @ (1 << np.arange(n_bits, dtype=np.int64))
+            margins = pa.FixedSizeListArray.from_arrays(pa.array((side * side / norms).ravel()), n_bits)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(buckets), margins.cast(pa.list_(pa.float64()))],
+                names=["id", "features", "bucket", "margins"],
+            )
 
-def _chunked(index: DataFrame, vectors: DataFrame, id_col: str, sizes: DataFrame) -> DataFrame:
-    """Index rows joined to their vectors and grouped into bounded chunks per bucket."""
-    rows = index.join(vectors.select(F.col(id_col).alias("id"), "features"), "id")
-    rows = rows.join(F.broadcast(sizes), ["table_no", "bucket"])
-    chunk = F.pmod(F.xxhash64("id"), F.col("_chunks")).cast("int")
-    grouped = rows.groupBy("table_no", "bucket", chunk.alias("chunk")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("id"), F.col("features").alias("v")))).alias("m")
-    )
-    return grouped.select(
-        "table_no",
-        "bucket",
-        F.transform("m", lambda m: m["id"]).alias("ids"),
-        F.flatten(F.transform("m", lambda m: m["v"])).alias("vecs"),
-    )
+    source = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col("features").cast("array<double>"))
+    return source.mapInArrow(place, "id BIGINT, features ARRAY<DOUBLE>, bucket BIGINT, margins ARRAY<DOUBLE>")
 
 
-def ann_search(
-    query_index: DataFrame,
-    item_index: DataFrame,
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    metric: str,
-    query_id: str,
-    item_id: str,
-    n_tables: int | None = None,
-    search_k: int = -1,
-    chunk: int | None = None,
-    with_counts: bool = False,
-) -> DataFrame:
-    """Approximate top-k: (q, rank, i, score[, n_candidates]) over the first ``n_tables`` tables."""
-    if n_tables is not None:
-        query_index = query_index.filter(F.col("table_no") < n_tables)
-        item_index = item_index.filter(F.col("table_no") < n_tables)
-    if search_k is not None and search_k >= 0:
-        return _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k, with_counts)
-    if _dense_is_cheaper(item_index, items, item_id):
-        return _masked_search(query_index, item_index, queries, items, k, metric, query_id, item_id, with_counts)
-
-    chunk = chunk or CHUNK
-    # Bucket sizes: one row per (table, bucket), at most n_tables * 2^n_bits rows.
-    sizes = item_index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_n"))
-    q_sizes = query_index.groupBy("table_no", "bucket").agg(F.count(F.lit(1)).alias("_nq"))
-    sizes = sizes.join(q_sizes, ["table_no", "bucket"]).select(
-        "table_no", "bucket", F.greatest(F.lit(1), F.ceil(F.col("_n") / chunk)).cast("int").alias("_chunks"),
-        F.greatest(F.lit(1), F.ceil(F.col("_nq") / chunk)).cast("int").alias("_qchunks"),
-    )
-    i_chunks = _chunked(item_index, items, item_id, sizes.select("table_no", "bucket", "_chunks"))
-    q_chunks = _chunked(
-        query_index, queries, query_id, sizes.select("table_no", "bucket", F.col("_qchunks").alias("_chunks"))
+def _probes(homes: DataFrame, n_bits: int, limit: int) -> DataFrame:
+    """(home, bucket, step): the ``limit`` buckets that queries of bucket ``home`` visit, nearest first."""
+
+    def probe(batches):
+        flips = np.arange(1 << n_bits, dtype=np.int64)
+        flipped = (flips[:, None] >> np.arange(n_bits) & 1).astype(np.float64)
+        for batch in batches:
+            for home, margins in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                nearest = np.argsort(flipped @ np.array(margins), kind="stable")[:limit]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(nearest), home)), pa.array(flips[nearest] ^ home), pa.array(np.arange(len(nearest)))],
+                    names=["home", "bucket", "step"],
+                )
+
+    return homes.select("home", "margins").mapInArrow(probe, "home BIGINT, bucket BIGINT, step BIGINT")
+
+
+def _buckets_to_visit(queries: DataFrame, items: DataFrame, homes: DataFrame, k: int, metric: str, n_bits: int,
+                      recall: float) -> int:
+    """Fewest steps that reach the share ``recall`` of the sampled queries' exact neighbours."""
+    sample = queries.select("id", "features", F.col("bucket").alias("home")).orderBy(F.xxhash64("id"), "id")
+    sample = sample.limit(SAMPLED_QUERIES).persist()
+    exact = exact_top_k(sample, items, k, metric).select(F.col("query_id").alias("q"), F.col("neighbor_id").alias("id"))
+    steps = _probes(homes.join(sample.select("home").distinct(), "home", "left_semi"), n_bits, 1 << n_bits)
+    reached = exact.join(items.select("id", "bucket"), "id").join(sample.select(F.col("id").alias("q"), "home"), "q")
+    found = reached.join(steps, ["home", "bucket"]).groupBy("step").count().orderBy("step").collect()
+    sample.unpersist()
+    if not found:
+        return 1 << n_bits
+    share = np.cumsum([r["count"] for r in found]) / sum(r["count"] for r in found)
+    return int(found[int(np.searchsorted(share, recall))]["step"]) + 1
+
+
+class _RunningTop:
+    """Best ``k`` items of one block of queries, fed with items in any order; ties to the smaller id."""
+
+    def __init__(self, k: int, cosine: bool):
+        self.k, self.cosine = k, cosine
+        self.queries, self.items, self.waiting = [], [], 0
+        self.q_ids = None
+
+    def add(self, is_item: bool, ids: np.ndarray, vectors: np.ndarray):
+        if not is_item:
+            self.queries.append((ids, vectors))
+            return
+        if self.q_ids is None:
+            self.q_ids, self.q = (np.concatenate(x) for x in zip(*self.queries))
+            self.scores, self.found = np.empty((len(self.q), 0)), np.empty((len(self.q), 0), dtype=np.int64)
+        self.items.append((ids, vectors))
+        self.waiting += len(ids)
+        if self.waiting * len(self.q) >= SCORE_CELLS:
+            self._score()
+
+    def _score(self):
+        ids, vectors = (np.concatenate(x) for x in zip(*self.items))
+        self.items, self.waiting = [], 0
+        order = np.argsort(ids, kind="stable")
+        ids, s = ids[order], _scores(self.q, vectors[order], self.cosine)
+        rows, cols, ranks = _top_rows(s, np.full(len(s), self.k))
+        new_scores = np.full((len(s), min(self.k, len(ids))), -np.inf)
+        new_ids = np.zeros(new_scores.shape, dtype=np.int64)
+        new_scores[rows, ranks - 1], new_ids[rows, ranks - 1] = s[rows, cols], ids[cols]
+        scores, found = np.hstack([self.scores, new_scores]), np.hstack([self.found, new_ids])
+        best = np.lexsort((found, -scores), axis=1)[:, : self.k]
+        self.scores, self.found = np.take_along_axis(scores, best, axis=1), np.take_along_axis(found, best, axis=1)
+
+    def rows(self):
+        if self.items:
+            self._score()
+        if self.q_ids is not None:
+            r, c = np.nonzero(self.scores > -np.inf)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(self.q_ids[r]), pa.array((c + 1).astype(np.int32)), pa.array(self.found[r, c]), pa.array(self.scores[r, c])],
+                names=["q", "rank", "i", "score"],
+            )
+
+
+def _stream_scorer(k: int, cosine: bool, dim: int):
+    """Arrow task code over rows sorted by (home, part, is_item): each block's queries, then the items it visits."""
+
+    def score(batches):
+        block, top = None, None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            home, part, is_item, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(4))
+            vectors = np.asarray(batch.column(4).flatten(), dtype=np.float64).reshape(len(ids), dim)
+            changes = (np.diff(home) != 0) | (np.diff(part) != 0) | (np.diff(is_item.astype(np.int8)) != 0)
+            edges = [0, *(np.flatnonzero(changes) + 1), len(ids)]
+            for a, b in zip(edges, edges[1:]):
+                if (home[a], part[a]) != block:
+                    if top:
+                        yield from top.rows()
+                    block, top = (home[a], part[a]), _RunningTop(k, cosine)
+                top.add(bool(is_item[a]), ids[a:b], vectors[a:b])
+        if top:
+            yield from top.rows()
+
+    return score
+
+
+def ann_top_k(queries: DataFrame, items: DataFrame, k: int, metric: str, query_id: str, item_id: str,
+              n_bits: int | None = None, seed: int = 20, recall: float = TARGET_RECALL) -> DataFrame:
+    """Approximate top-k by bucket search: (q, rank, i, score) with exact scores."""
+    (n_queries, _), (n_items, dim) = pair_stats(queries.select("features"), items.select("features"))
+    if not n_queries or not n_items:
+        return queries.sparkSession.createDataFrame([], "q BIGINT, rank INT, i BIGINT, score DOUBLE")
+    bits = n_bits or int(min(MAX_PROBE_BITS, max(2, round(math.log2(n_queries / (QUERY_BLOCK / 2))))))
+    q, it = _place(queries, query_id, bits, seed, dim), _place(items, item_id, bits, seed, dim)
+    homes = q.groupBy(F.col("bucket").alias("home")).agg(
+        F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("parts"),
+        F.array(*[F.avg(F.col("margins")[j]) for j in range(bits)]).alias("margins"),
     )
-    pairs = q_chunks.select("table_no", "bucket", F.col("ids").alias("q_ids"), F.col("vecs").alias("q_vecs")).join(
-        i_chunks.select("table_no", "bucket", F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs")),
-        ["table_no", "bucket"],
+    steps = _buckets_to_visit(q, it, homes, k, metric, bits, recall)
+    parts = homes.select("home", "parts")
+    visiting = q.withColumnRenamed("bucket", "home").join(parts, "home").select(
+        "home", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(False).alias("is_item"), "id", "features"
     )
-    cands = pairs.select("q_ids", "q_vecs", "i_ids", "i_vecs").mapInArrow(
-        _block_scorer(k, metric == "cosine", False), "q BIGINT, i BIGINT, score DOUBLE, r INT"
+    visited = _probes(homes, bits, steps).join(parts, "home").join(it.select("bucket", "id", "features"), "bucket").select(
+        "home", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("is_item"), "id", "features"
     )
-    cands = cands.select("q", "i", "score")
-    # A pair found in several tables repeats with the same score: dense_rank gives the
-    # repeats one rank, and its group limit trims each query to k ranks before the shuffle.
-    w = Window.partitionBy("q").orderBy(F.desc("score"), F.asc("i"))
-    top = cands.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k).dropDuplicates(["q", "rank"])
-    top = top.select("q", F.col("rank").cast("int").alias("rank"), "i", "score")
-    if not with_counts:
-        return top
-    n_cand = cands.groupBy("q").agg(F.countDistinct("i").alias("n_candidates"))
-    return top.join(n_cand, "q")
-
-
-def _dense_is_cheaper(item_index: DataFrame, items: DataFrame, item_id: str) -> bool:
-    """Whether to score candidates as masked dense blocks instead of bucket chunks.
-
-    Dense blocks need the item table broadcast (checked size), and pay off when a
-    query's buckets cover a sizeable share of the items: then nearly every pair is
-    a candidate anyway, and masking avoids emitting each table's candidates.
+    # Scoring costs more than reading: partitions follow the number of blocks, not their bytes.
+    n_blocks = 2 * math.ceil(n_queries / QUERY_BLOCK)
+    n_visited = n_blocks * n_items * steps / (1 << bits)
+    n_parts = max(min(n_blocks, 4 * queries.sparkSession.sparkContext.defaultParallelism), math.ceil(n_visited / TASK_ROWS))
+    blocks = visiting.unionByName(visited).repartition(n_parts, "home", "part").sortWithinPartitions("home", "part", "is_item")
+    return blocks.mapInArrow(_stream_scorer(k, metric == "cosine", dim), "q BIGINT, rank INT, i BIGINT, score DOUBLE")
+
+
+def capped_search(query_index: DataFrame, item_index: DataFrame, queries: DataFrame, items: DataFrame, k: int, metric: str,
+                  query_id: str, item_id: str, search_k: int) -> DataFrame:
+    """Top-k among each query's ``search_k`` candidates: (q, rank, i, score, n_candidates).
+
+    A query that shares no bucket with any item has no row.
     """
-    sizes = item_index.groupBy("table_no", "bucket").count()
-    row = sizes.agg(
-        F.countDistinct("table_no").alias("t"), F.sum("count").alias("n_rows"),
-        F.sum(F.col("count") * F.col("count")).alias("sq"),
-    ).first()
-    if not row["n_rows"]:
-        return False
-    n = row["n_rows"] / row["t"]
-    _, dim = vector_stats(items.select(F.col(item_id).alias("id"), "features"))
-    if n * (dim * 4 + 16) > BROADCAST_LIMIT_BYTES:
-        return False
-    # Expected share of items in a random item's bucket, per table; over t tables.
-    per_table = row["sq"] / (row["n_rows"] * n)
-    share = 1.0 - (1.0 - per_table) ** row["t"]
-    return share >= DENSE_SHARE
-
-
-def _codes(index: DataFrame) -> DataFrame:
-    """(id, codes): each vector's bucket in every table, in table order."""
-    grouped = index.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("table_no", "bucket"))).alias("_tb"))
-    return grouped.select("id", F.transform("_tb", lambda x: x["bucket"]).alias("_codes"))
-
-
-def _masked_search(query_index, item_index, queries, items, k, metric, query_id, item_id, with_counts) -> DataFrame:
-    q = queries.select(F.col(query_id).alias("id"), "features").join(_codes(query_index), "id")
-    it = items.select(F.col(item_id).alias("id"), "features").join(_codes(item_index), "id")
-    cands, n_ib = block_candidates(q, it, k, metric, "id", "id", codes="_codes")
-    if n_ib == 1:
-        top = cands.select("q", F.col("r").alias("rank"), "i", "score")
-    else:
-        top = rank_candidates(cands.select("q", "i", "score"), k)
-    if not with_counts:
-        return top
-    totals = cands.groupBy("q").agg(F.sum("nc").alias("n_candidates"))
-    return top.join(totals, "q")
-
-
-def _capped_search(query_index, item_index, queries, items, k, metric, query_id, item_id, search_k, with_counts) -> DataFrame:
-    if search_k == 0:
-        spark = queries.sparkSession
-        return spark.createDataFrame([], "q BIGINT, rank INT, i BIGINT, score DOUBLE, n_candidates BIGINT")
-    pos = F.row_number().over(Window.partitionBy("table_no", "bucket").orderBy("id"))
-    heads = item_index.withColumn("_pos", pos).filter(F.col("_pos") <= search_k)
-    visits = query_index.select("table_no", "bucket", F.col("id").alias("q")).join(
-        heads.select("table_no", "bucket", F.col("id").alias("i"), "_pos"), ["table_no", "bucket"]
-    )
-    first = visits.groupBy("q", "i").agg(F.min(F.struct("table_no", "_pos")).alias("_first"))
-    order = Window.partitionBy("q").orderBy("_first", "i")
-    cands = first.withColumn("_c", F.row_number().over(order)).filter(F.col("_c") <= search_k).select("q", "i")
+    meets = query_index.withColumnRenamed("id", "q").join(item_index.withColumnRenamed("id", "i"), ["table_no", "bucket"])
+    order = Window.partitionBy("q").orderBy(F.desc("count"), "i")
+    cands = meets.groupBy("q", "i").count().withColumn("_c", F.row_number().over(order)).filter(F.col("_c") <= search_k)
     qv = queries.select(F.col(query_id).alias("q"), F.col("features").alias("_qf"))
     iv = items.select(F.col(item_id).alias("i"), F.col("features").alias("_if"))
-    scored = cands.join(qv, "q").join(iv, "i")
     s = dot("_qf", "_if")
     if metric == "cosine":
-        nq = F.sqrt(dot("_qf", "_qf"))
-        ni = F.sqrt(dot("_if", "_if"))
-        s = F.when((nq == 0) | (ni == 0), F.lit(0.0)).otherwise(s / (nq * ni))
-    scored = scored.select("q", "i", s.alias("score"))
-    if not with_counts:
-        return rank_candidates(scored, k)
-    n_cand = scored.groupBy("q").agg(F.count(F.lit(1)).alias("n_candidates"))
-    return rank_candidates(scored, k).join(n_cand, "q")
-
-
-def ann_similar(vectors: DataFrame, id_col: str, k: int = 500, n_tables: int = 20, n_bits: int | None = None,
-                seed: int = 20, search_k: int = -1) -> DataFrame:
-    """Approximate top-k neighbours by cosine among the vectors of one table."""
-    n, dim = vector_stats(vectors.select(F.col(id_col).alias("id"), "features"))
-    bits = n_bits or choose_bits(n, k, n_tables, SPREAD["cosine"])
-    index = build_index(vectors, id_col, n_tables, bits, seed, dim)
-    out = ann_search(index, index, vectors, vectors, k, "cosine", id_col, id_col, search_k=search_k)
-    return out.select(F.col("q").alias("query_id"), "rank", F.col("i").alias("neighbor_id"), "score")
+        norms = F.sqrt(dot("_qf", "_qf")) * F.sqrt(dot("_if", "_if"))
+        s = F.when(norms == 0, F.lit(0.0)).otherwise(s / norms)
+    scored = cands.select("q", "i").join(qv, "q").join(iv, "i").select("q", "i", s.alias("score"))
+    n_candidates = cands.groupBy("q").agg(F.count(F.lit(1)).alias("n_candidates"))
+    return rank_candidates(scored, k).join(n_candidates, "q")
 
 
-def inner_product_indexes(queries: DataFrame, items: DataFrame, q_id: str, i_id: str, n_tables: int, n_bits: int,
-                          seed: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Indexes of queries and items in the augmented space (same planes for both)."""
-    _, dim = vector_stats(items.select(F.col(i_id).alias("id"), "features"))
-    qa, ia = augment_for_inner_product(queries, items, q_id, i_id)
-    q_index = build_index(qa, q_id, n_tables, n_bits, seed, dim + 1, hash_col="h")
-    i_index = build_index(ia, i_id, n_tables, n_bits, seed, dim + 1, hash_col="h")
-    return q_index, i_index
+def ann_similar(vectors: DataFrame, id_col: str, k: int = 500, n_bits: int | None = None, seed: int = 20) -> DataFrame:
+    """Approximate top-k neighbours by cosine among the vectors of one table."""
+    out = ann_top_k(vectors, vectors, k, "cosine", id_col, id_col, n_bits, seed)
+    return out.select(F.col("q").alias("query_id"), "rank", F.col("i").alias("neighbor_id"), "score")
 
 
-def ann_recommend(reader_vectors: DataFrame, title_vectors: DataFrame, k: int = 500, n_tables: int = 20,
-                  n_bits: int | None = None, seed: int = 20, search_k: int = -1) -> DataFrame:
+def ann_recommend(reader_vectors: DataFrame, title_vectors: DataFrame, k: int = 500, n_bits: int | None = None,
+                  seed: int = 20) -> DataFrame:
     """Approximate top-k books per reader by inner product."""
-    n, _ = vector_stats(title_vectors.select(F.col("book_id").alias("id"), "features"))
-    bits = n_bits or choose_bits(n, k, n_tables, SPREAD["dot"])
-    q_index, i_index = inner_product_indexes(reader_vectors, title_vectors, "user_id", "book_id", n_tables, bits, seed)
-    out = ann_search(q_index, i_index, reader_vectors, title_vectors, k, "dot", "user_id", "book_id",
-                     search_k=search_k)
+    out = ann_top_k(reader_vectors, title_vectors, k, "dot", "user_id", "book_id", n_bits, seed)
     return out.select(F.col("q").alias("user_id"), "rank", F.col("i").alias("book_id"), "score")

@@ -70,16 +70,14 @@ def pair_stats(queries: DataFrame, items: DataFrame) -> tuple[tuple[int, int], t
     return query, item
 
 
-def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None, codes: str | None = None,
+def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None = None,
             skip: str | None = None) -> DataFrame:
-    """One row per block: ids ascending, their vectors flattened, optional per-id extras, codes and skip lists."""
+    """One row per block: ids ascending, their vectors flattened, optional per-id extras and skip lists."""
     fields = [F.col(id_col).alias("id"), F.col("features").alias("v")]
     if skip:
         fields.append(F.col(skip).alias("s"))
     if extra:
         fields.append(F.col(extra).cast("int").alias("x"))
-    if codes:
-        fields.append(F.col(codes).alias("c"))
     block = F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int")
     grouped = vectors.groupBy(block.alias("block")).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("m"))
     cols = [
@@ -89,8 +87,6 @@ def _blocks(vectors: DataFrame, id_col: str, n_blocks: int, extra: str | None =
     ]
     if extra:
         cols.append(F.transform("m", lambda m: m["x"]).alias("xs"))
-    if codes:
-        cols.append(F.flatten(F.transform("m", lambda m: m["c"])).alias("cs"))
     if skip:
         cols.append(F.transform("m", lambda m: F.size(m["s"])).alias("sn"))
         cols.append(F.flatten(F.transform("m", lambda m: m["s"])).alias("ss"))
@@ -153,39 +149,21 @@ def _top_rows(s: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return rows[mask], cols[mask], ranks[mask]
 
 
-def _emit(q_ids, rows, cols, ranks, i_ids, s, counts=None):
+def _emit(q_ids, rows, cols, ranks, i_ids, s):
     arrays = [
         pa.array(q_ids[rows], pa.int64()),
         pa.array(i_ids[cols], pa.int64()),
         pa.array(s[rows, cols], pa.float64()),
         pa.array(ranks.astype(np.int32), pa.int32()),
     ]
-    names = ["q", "i", "score", "r"]
-    if counts is not None:
-        # The count rides on each query's first row only, so sums over rows add blocks.
-        arrays.append(pa.array(np.where(ranks == 1, counts[rows], 0), pa.int64()))
-        names.append("nc")
-    return pa.RecordBatch.from_arrays(arrays, names=names)
+    return pa.RecordBatch.from_arrays(arrays, names=["q", "i", "score", "r"])
 
 
-def _score_block(q_ids, q, keep, i_ids, it, cosine, q_codes=None, i_codes=None,
-                 skip=None, budget_cells=SCORE_CELLS):
-    """Score one query block against items (ids ascending), in memory-bounded query chunks.
-
-    With bucket codes (one per table) only pairs sharing a bucket in some table are
-    candidates; the others are masked out, and each query's candidate count is emitted.
-    """
+def _score_block(q_ids, q, keep, i_ids, it, cosine, skip=None, budget_cells=SCORE_CELLS):
+    """Score one query block against items (ids ascending), in memory-bounded query chunks."""
     step = max(1, budget_cells // max(1, len(i_ids)))
     for a in range(0, len(q_ids), step):
         s = _scores(q[a : a + step], it, cosine)
-        counts = None
-        if q_codes is not None:
-            qc = q_codes[a : a + step]
-            hit = np.zeros(s.shape, dtype=bool)
-            for t in range(qc.shape[1]):
-                hit |= qc[:, t][:, None] == i_codes[:, t][None, :]
-            s[~hit] = -np.inf
-            counts = hit.sum(axis=1).astype(np.int64)
         if skip is not None:
             lengths, flat = skip
             starts = np.concatenate([[0], np.cumsum(lengths)])
@@ -197,11 +175,10 @@ def _score_block(q_ids, q, keep, i_ids, it, cosine, q_codes=None, i_codes=None,
                     s[j, pos] = -np.inf
         rows, cols, ranks = _top_rows(s, keep[a : a + step])
         if len(rows):
-            yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s, counts)
+            yield _emit(q_ids[a : a + step], rows, cols, ranks, i_ids, s)
 
 
-def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1,
-                  with_codes: bool = False, with_skip: bool = False):
+def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1, with_skip: bool = False):
     """Arrow task code: score (query block, item block) rows.
 
     With ``n_item_blocks > 1`` every query block meets all item blocks in the same
@@ -218,8 +195,6 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
             qi, qv = batch.column(names.index("q_ids")), batch.column(names.index("q_vecs"))
             ii, iv = batch.column(names.index("i_ids")), batch.column(names.index("i_vecs"))
             qx = batch.column(names.index("q_xs")) if with_extra else None
-            qcs = batch.column(names.index("q_cs")) if with_codes else None
-            ics = batch.column(names.index("i_cs")) if with_codes else None
             qsn = batch.column(names.index("q_sn")) if with_skip else None
             qss = batch.column(names.index("q_ss")) if with_skip else None
             for r in range(batch.num_rows):
@@ -232,15 +207,13 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                     keep = keep + _row_list(qx, r, np.int64)
                 q = _row_list(qv, r, np.float64).reshape(len(q_ids), -1)
                 it = _row_list(iv, r, np.float64).reshape(len(i_ids), q.shape[1])
-                qc = _row_list(qcs, r, np.int64).reshape(len(q_ids), -1) if with_codes else None
-                ic = _row_list(ics, r, np.int64).reshape(len(i_ids), -1) if with_codes else None
                 sk = (_row_list(qsn, r, np.int64), _row_list(qss, r, np.int64)) if with_skip else None
                 if n_item_blocks <= 1:
-                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, qc, ic, sk)
+                    yield from _score_block(q_ids, q, keep, i_ids, it, cosine, sk)
                     continue
                 key = (int(q_ids[0]), len(q_ids))
                 blocks = pending.setdefault(key, [])
-                blocks.append((i_ids, it, ic))
+                blocks.append((i_ids, it))
                 if len(blocks) < n_item_blocks:
                     continue
                 del pending[key]
@@ -248,11 +221,10 @@ def _block_scorer(k: int, cosine: bool, with_extra: bool, n_item_blocks: int = 1
                 if sig not in gathered:
                     all_ids = np.concatenate([b[0] for b in blocks])
                     order = np.argsort(all_ids, kind="stable")
-                    all_ic = np.concatenate([b[2] for b in blocks])[order] if with_codes else None
                     gathered.clear()
-                    gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order], all_ic)
-                all_ids, all_it, all_ic = gathered[sig]
-                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, qc, all_ic, sk)
+                    gathered[sig] = (all_ids[order], np.concatenate([b[1] for b in blocks])[order])
+                all_ids, all_it = gathered[sig]
+                yield from _score_block(q_ids, q, keep, all_ids, all_it, cosine, sk)
         if pending:
             raise RuntimeError("a query block did not meet every item block")
 
@@ -269,20 +241,17 @@ def block_candidates(
     extra: str | None = None,
     query_block: int = QUERY_BLOCK,
     item_block: int = ITEM_BLOCK,
-    codes: str | None = None,
     skip: str | None = None,
 ) -> tuple[DataFrame, int]:
-    """Per query and item block, the best ``k`` (+ ``extra``) items: (q, i, score, r[, nc]).
+    """Per query and item block, the best ``k`` (+ ``extra``) items: (q, i, score, r).
 
-    With ``codes`` (an array column of per-table bucket numbers on both sides) only
-    pairs that share a bucket are candidates, and ``nc`` counts each query's
-    candidates. Returns the candidates and the number of item blocks left to merge.
+    Returns the candidates and the number of item blocks left to merge.
     """
     if metric not in ("dot", "cosine"):
         raise ValueError(f"metric must be 'dot' or 'cosine', got {metric!r}")
     (n_queries, _), (n_items, dim) = pair_stats(queries.select("features"), items.select("features"))
     spark = queries.sparkSession
-    schema = CANDIDATE_SCHEMA + (", nc BIGINT" if codes else "")
+    schema = CANDIDATE_SCHEMA
     if n_items == 0 or n_queries == 0:
         return spark.createDataFrame([], schema), 1
     # Full blocks at scale; on small inputs, enough blocks to keep every core busy.
@@ -292,15 +261,14 @@ def block_candidates(
     n_ib = max(1, math.ceil(n_items / (item_block if item_bytes <= BROADCAST_LIMIT_BYTES else LARGE_ITEM_BLOCK)))
     # Tasks in flight at once: a few per core, however many blocks there are.
     max_parts = 4 * parallel
-    qb = _blocks(queries, query_id, n_qb, extra, codes, skip).select(
+    qb = _blocks(queries, query_id, n_qb, extra, skip).select(
         F.col("ids").alias("q_ids"),
         F.col("vecs").alias("q_vecs"),
         *([F.col("xs").alias("q_xs")] if extra else []),
-        *([F.col("cs").alias("q_cs")] if codes else []),
         *([F.col("sn").alias("q_sn"), F.col("ss").alias("q_ss")] if skip else []),
     )
-    ib = _blocks(items, item_id, n_ib, None, codes).select(
-        F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs"), *([F.col("cs").alias("i_cs")] if codes else [])
+    ib = _blocks(items, item_id, n_ib).select(
+        F.col("ids").alias("i_ids"), F.col("vecs").alias("i_vecs")
     )
     if item_bytes <= BROADCAST_LIMIT_BYTES:
         # Each task scores one query block against every (broadcast) item block and
@@ -309,7 +277,7 @@ def block_candidates(
         present = ib.count()
         # Several query blocks may share a partition; the scorer handles them one by one.
         pairs = qb.repartition(min(n_qb, max_parts)).crossJoin(F.broadcast(ib))
-        scorer = _block_scorer(k, metric == "cosine", extra is not None, present, codes is not None, skip is not None)
+        scorer = _block_scorer(k, metric == "cosine", extra is not None, present, skip is not None)
         return pairs.mapInArrow(scorer, schema), 1
     if skip:
         raise ValueError("per-query skip lists need a broadcastable item table")
@@ -318,7 +286,7 @@ def block_candidates(
     i_parts = min(n_ib, max(2, math.isqrt(max_parts)))
     q_parts = min(n_qb, max(1, max_parts // i_parts))
     pairs = qb.repartition(q_parts).crossJoin(ib.repartition(i_parts))
-    scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None, 1, codes is not None), schema)
+    scored = pairs.mapInArrow(_block_scorer(k, metric == "cosine", extra is not None), schema)
     return scored, n_ib
 
 

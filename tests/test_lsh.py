@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfrank.operators import lsh, retrieval
+from shelfrank.plans import search
 from shelfrank.sources.tables import reader_vectors, title_vectors
 
 
@@ -69,21 +70,47 @@ def test_ann_recommend_recall(spark, data_dir):
     _check_lists(approx, "user_id", "book_id")
 
 
-def test_capped_search_lists_at_most_search_k(spark, small_dir):
-    rv, tv = reader_vectors(spark, small_dir), title_vectors(spark, small_dir)
-    q_index, i_index = lsh.inner_product_indexes(rv, tv, "user_id", "book_id", 5, 3)
-    found = lsh.ann_search(q_index, i_index, rv, tv, 500, "dot", "user_id", "book_id", search_k=7, with_counts=True)
-    assert found.groupBy("q").count().filter("count > 7").count() == 0
-    assert found.filter("n_candidates > 7").count() == 0
+def test_full_length_lists_reach_their_recall(spark, data_dir):
+    rv, tv = reader_vectors(spark, data_dir), title_vectors(spark, data_dir)
+    readers = lsh.ann_similar(rv, "user_id", 500).persist()
+    assert _recall(readers, retrieval.similar(rv, "user_id", 500), "query_id", "neighbor_id") >= 0.8
+    assert _recall(lsh.ann_recommend(rv, tv, 500), retrieval.recommend(rv, tv, 500), "user_id", "book_id") >= 0.8
+    plan = lsh.ann_similar(rv, "user_id", 500)._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
-def test_chunked_bucket_path_matches_dense_path(spark, small_dir, monkeypatch):
+def test_visiting_every_bucket_gives_the_exact_lists(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(lsh, "QUERY_BLOCK", 8)  # many parts per bucket
     tv = title_vectors(spark, small_dir)
-    dense = lsh.ann_similar(tv, "book_id", 40, n_tables=6, n_bits=3).collect()
-    monkeypatch.setattr(lsh, "DENSE_SHARE", 2.0)  # never dense: bucket chunks only
-    monkeypatch.setattr(lsh, "CHUNK", 16)  # many chunks per bucket
-    chunked = lsh.ann_similar(tv, "book_id", 40, n_tables=6, n_bits=3)
-    _check_lists(chunked, "query_id", "neighbor_id")
-    got = {(r.query_id, r.rank): (r.neighbor_id, round(r.score, 9)) for r in chunked.collect()}
-    want = {(r.query_id, r.rank): (r.neighbor_id, round(r.score, 9)) for r in dense}
-    assert got == want
+    found = lsh.ann_top_k(tv, tv, 40, "cosine", "book_id", "book_id", n_bits=3, recall=1.0)
+    exact = retrieval.similar(tv, "book_id", 40).withColumnsRenamed({"query_id": "q", "neighbor_id": "i"})
+    rows = found.select("q", "rank", "i"), exact.select("q", "rank", "i")
+    assert rows[0].exceptAll(rows[1]).count() == 0 and rows[1].exceptAll(rows[0]).count() == 0
+
+
+def test_running_top_merges_batches_and_breaks_ties_by_id(monkeypatch):
+    monkeypatch.setattr(lsh, "SCORE_CELLS", 1)  # score after every batch
+    top = lsh._RunningTop(3, cosine=False)
+    top.add(False, np.array([1]), np.array([[1.0, 0.0]]))
+    for i in (9, 4, 7, 2):
+        top.add(True, np.array([i]), np.array([[1.0, float(i)]]))
+    top.add(True, np.array([8]), np.array([[5.0, 0.0]]))
+    assert [(r["rank"], r["i"], r["score"]) for b in top.rows() for r in b.to_pylist()] == [(1, 8, 5.0), (2, 2, 1.0), (3, 4, 1.0)]
+
+
+def test_capped_search_takes_the_items_met_in_most_tables(spark):
+    index = "table_no INT, bucket BIGINT, id BIGINT"
+    q_index = spark.createDataFrame([(0, 1, 1), (1, 1, 1), (0, 5, 2), (1, 5, 2)], index)
+    i_index = spark.createDataFrame([(0, 1, 10), (1, 0, 10), (0, 1, 11), (1, 1, 11), (0, 0, 12), (1, 1, 12)], index)
+    queries = spark.createDataFrame([(1, [1.0]), (2, [1.0])], "id BIGINT, features ARRAY<FLOAT>")
+    items = spark.createDataFrame([(10, [3.0]), (11, [1.0]), (12, [9.0])], "id BIGINT, features ARRAY<FLOAT>")
+    found = lsh.capped_search(q_index, i_index, queries, items, 5, "dot", "id", "id", 2)
+    # Item 11 shares both buckets; 10 and 12 share one, and the smaller id is taken.
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 10, 3.0, 2), (1, 2, 11, 1.0, 2)]
+
+
+def test_readers_without_candidates_count_as_zero(spark):
+    exact = spark.createDataFrame([(1, 1, 10), (2, 1, 10)], "user_id BIGINT, rank INT, book_id BIGINT")
+    truth = exact.select("user_id", "book_id")
+    got = search._quality(exact.filter("user_id = 1"), exact, truth, 1)
+    assert got == {"n_users": 2, "precision_at_500": 0.5, "map": 0.5, "recall": 0.5}
