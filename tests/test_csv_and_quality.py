@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import quality, shelf_state
+from shelfrank.plans import quality as quality_jobs
 from shelfrank.sources import csv_export
 from shelfrank.sources.tables import read_table, shelf_log
+from shelfrank.streaming import versioned
 from tests.oracle import assert_same_rows
 
 # Raw export lines made up for the test: a header with a byte-order mark, clean rows,
@@ -153,3 +155,34 @@ def test_an_empty_vector_table_is_reported(spark):
     empty = spark.createDataFrame([], "id BIGINT, features ARRAY<FLOAT>")
     row = quality.vector_table_report(empty, "vectors").first()
     assert (row.table_name, row.n_rows, row.dimension, row.n_other_length) == ("vectors", 0, None, 0)
+
+
+def test_id_map_export_keeps_the_latest_valid_line(spark, tmp_out):
+    # Made-up export lines with the faults such files have.
+    raw = ["\ufeffuser_id_csv,user_id", "1,aa", " 1 , Bb \r", '2,"0c"', "3,", '3,""', "x,dd", "4,ee\r\r", "5,a,b", "", "6\t,ff",
+           " user_id_csv , user_id", '"user_id_csv",user_id', "99999999999999999999,gg"]
+    lines = spark.createDataFrame([(i, "f.csv", line) for i, line in enumerate(raw)], "line_id BIGINT, source_file STRING, line STRING")
+    lines.write.parquet(tmp_out + "/lines")
+    for _ in range(2):  # a rerun replaces the tables
+        found = quality_jobs.run_id_map_job(spark, tmp_out + "/lines", "user", tmp_out + "/out")
+        assert sorted(map(tuple, found.collect())) == [("user", 1, "Bb", 2), ("user", 2, "0c", 3), ("user", 4, "ee\r", 7)]
+        bad = spark.read.parquet(tmp_out + "/out/quarantine").filter("reason <> ''")
+        assert sorted(r.line_id for r in bad.collect()) == [4, 5, 6, 8, 9, 10, 12, 13]
+    assert spark.read.parquet(tmp_out + "/out/map").columns == ["user_id_csv", "user_id", "line_id"]
+
+
+def test_id_maps_match_sql(spark, small_dir):
+    assert_same_rows(quality_jobs.convert_id_map_csv(spark, small_dir), csv_export.CONVERT_ID_MAP_CSV_SQL, small_dir)
+
+
+def test_batches_merge_into_the_state_one_after_another(spark, tmp_out):
+    state = spark.createDataFrame([(1, 1, 0, 0, 0), (1, 2, 0, 0, 0)], "user_id BIGINT, book_id BIGINT, is_read INT, rating INT, is_reviewed INT")
+    versioned.commit(state, tmp_out + "/state", 0)
+    batches = {"a": [(1, "a.csv", "1,1,1,4,0")], "b": [(2, "b.csv", "1,1,1,5,0"), (3, "b.csv", "7,1,1,3,0")]}
+    for name in "abb":
+        path = f"{tmp_out}/{name}"
+        spark.createDataFrame(batches[name], "line_id BIGINT, source_file STRING, line STRING").write.mode("overwrite").parquet(path)
+        merged = quality_jobs.run_merge_job(spark, tmp_out + "/state", path, f"{tmp_out}/batch-{name}")
+    assert sorted((r.user_id, r.book_id, r.rating, r.origin, r.line_id) for r in merged.collect()) == [
+        (1, 1, 5, "updated", 2), (1, 2, 0, "log", None), (7, 1, 3, "inserted", 3)
+    ]

@@ -112,5 +112,5 @@ def test_capped_search_takes_the_items_met_in_most_tables(spark):
 def test_readers_without_candidates_count_as_zero(spark):
     exact = spark.createDataFrame([(1, 1, 10), (2, 1, 10)], "user_id BIGINT, rank INT, book_id BIGINT")
     truth = exact.select("user_id", "book_id")
-    got = search._quality(exact.filter("user_id = 1"), exact, truth, 1)
+    got = search.list_quality(exact.filter("user_id = 1"), exact, truth, 1)
     assert got == {"n_users": 2, "precision_at_500": 0.5, "map": 0.5, "recall": 0.5}
