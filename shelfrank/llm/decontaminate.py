@@ -37,8 +37,8 @@ MIN_CONTAINMENT = 0.8
 BITMAP_BITS = 1 << 26
 BITMAP_CHUNK = 1 << 15
 #: Characters of text whose words are looked up together, and distinct words remembered.
-BATCH_CHARS = 1 << 22
-REMEMBERED = 1 << 18
+BATCH_CHARS = 1 << 20
+REMEMBERED = 1 << 17
 
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 NUMBER = re.compile(r"[+-]?\d[\d.,:/]*(?:st|nd|rd|th|%)?")
