@@ -85,12 +85,14 @@ def hash_word(word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) | 1
 
 
-def template_windows(texts: list[str], words: Words, names: bool) -> tuple[np.ndarray, ...]:
-    """Windows of all texts: text index, place in the text, hash, and the words and kinds behind them.
-
-    ``names`` says whether capitalised words inside sentences become placeholders. A
-    text with fewer words than a window is one window as a whole; words without a
-    letter or digit are skipped.
+def template_windows(texts: list[str], words: Words, every_reading: bool) -> tuple[np.ndarray, ...]:
+    """Windows of all texts: text index, place in the text, hash, and the words, kinds and spelt-out words behind them.
+
+    A capitalised word is a name or an ordinary word, and at the start of a sentence
+    nothing tells which. Windows with such a word therefore come twice: with these words
+    as placeholders and with them spelt out. With ``every_reading`` a window comes once
+    for each choice of capitalised words to spell out. A text with fewer words than a
+    window is one window as a whole; words without a letter or digit are skipped.
     """
     split = [t.split() for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(s) for s in split])
@@ -100,24 +102,38 @@ def template_windows(texts: list[str], words: Words, names: bool) -> tuple[np.nd
     starts_sentence[1:] = (owner[1:] != owner[:-1]) | ends[codes[:-1]]
     real = hashes[codes] != 0 if len(codes) else np.zeros(0, bool)
     owner, codes, starts_sentence = owner[real], codes[real], starts_sentence[real]
-    kind = kinds[codes] if len(codes) else np.zeros(0, np.int8)
-    kind = np.where((kind == NAME_SLOT) & (starts_sentence | (not names)), PLAIN, kind)
-    symbol = np.where(kind == PLAIN, hashes[codes] if len(codes) else 0, kind.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    if not len(codes):
+        none = np.zeros(0, np.int64)
+        return none, none, none.astype(np.uint64), none, none, none, none, none
+    kind, plain = kinds[codes], hashes[codes]
+    symbol = np.where(kind == PLAIN, plain, kind.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     count = np.bincount(owner, minlength=len(texts))
     first = np.cumsum(count) - count
     place = np.arange(len(codes)) - first[owner]
     size = np.minimum(count, WINDOW_WORDS)
     opens = np.flatnonzero(place <= (count - size)[owner])
+    # One bit for each word of a window that may be spelt out.
+    unsure = (kind == NAME_SLOT) & (starts_sentence | every_reading)
+    choices = np.zeros(len(opens), np.int64)
+    for step in range(WINDOW_WORDS):
+        choices |= (unsure[np.minimum(opens + step, len(codes) - 1)] & (step < size[owner[opens]])).astype(np.int64) << step
+    if every_reading:
+        chosen, spelt = np.nonzero((np.arange(1 << WINDOW_WORDS) & ~choices[:, None]) == 0)
+    else:
+        doubled = np.flatnonzero(choices)
+        chosen, spelt = np.r_[np.arange(len(opens)), doubled], np.r_[np.zeros(len(opens), np.int64), choices[doubled]]
+    opens = opens[chosen]
+    sizes = size[owner[opens]]
     window = np.zeros(len(opens), np.uint64)
     for step in range(WINDOW_WORDS):
-        inside = step < size[owner[opens]]
-        following = symbol[np.minimum(opens + step, len(symbol) - 1)] if len(symbol) else symbol
-        window = (window ^ np.where(inside, following, 0)) * np.uint64(0xFF51AFD7ED558CCD)
+        at = np.minimum(opens + step, len(codes) - 1)
+        following = np.where(spelt >> step & 1, plain[at], symbol[at])
+        window = (window ^ np.where(step < sizes, following, 0)) * np.uint64(0xFF51AFD7ED558CCD)
         window ^= window >> np.uint64(33)
-    return owner[opens], place[opens], window, opens, size[owner[opens]], codes, kind
+    return owner[opens], place[opens], window, opens, sizes, codes, kind, spelt
 
 
-def _windows(docs: DataFrame, names: bool, bitmap=None) -> DataFrame:
+def _windows(docs: DataFrame, every_reading: bool, bitmap=None) -> DataFrame:
     """Windows of ``doc_key, text`` rows; with a broadcast bitmap, only those it holds."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,14 +148,14 @@ def _windows(docs: DataFrame, names: bool, bitmap=None) -> DataFrame:
                 texts = [t or "" for t in batch["text"].slice(low, high - low).to_pylist()]
                 if len(words) > REMEMBERED:
                     words = Words()
-                owner, place, window, opens, size, codes, kind = template_windows(texts, words, names)
+                owner, place, window, opens, size, codes, kind, spelt = template_windows(texts, words, every_reading)
                 if known is not None:
                     bit = window & np.uint64(BITMAP_BITS - 1)
                     hit = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    owner, place, window, opens, size = owner[hit], place[hit], window[hit], opens[hit], size[hit]
+                    owner, place, window, opens, size, spelt = (a[hit] for a in (owner, place, window, opens, size, spelt))
                 slots = [
-                    [words.cores[codes[i]] if kind[i] != PLAIN else None for i in range(o, o + s)]
-                    for o, s in zip(opens.tolist(), size.tolist())
+                    [words.cores[codes[o + i]] if kind[o + i] != PLAIN and not p >> i & 1 else None for i in range(s)]
+                    for o, s, p in zip(opens.tolist(), size.tolist(), spelt.tolist())
                 ]
                 keys = batch["doc_key"].slice(low, high - low).take(pa.array(owner))
                 columns = [keys, pa.array(window.view(np.int64)), pa.array(place.astype(np.int32)), pa.array(slots, pa.list_(pa.string()))]
@@ -170,29 +186,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("doc_key")).distinct()
-    # Texts in capitals have no recognisable names, so items are also kept with their names spelt out.
-    windows = _windows(items, True).withColumn("names", F.lit(True)).unionByName(
-        _windows(items, False).withColumn("names", F.lit(False))
-    ).checkpoint()
+    # With their names spelt out, items are also found in texts in capitals, which have no recognisable names.
+    windows = _windows(items, True).checkpoint()
     bitmap = spark.sparkContext.broadcast(_bitmap(windows))
     items = items.select("item_id", F.col("doc_key").alias("item_key"))
-    sizes = windows.groupBy("doc_key", "names").agg(F.count(F.lit(1)).alias("n_windows"))
-    wanted = windows.join(sizes, ["doc_key", "names"]).select(
-        F.col("doc_key").alias("item_key"), "names", "window", "n_windows",
+    sizes = windows.groupBy("doc_key").agg(F.countDistinct("place").alias("n_windows"))
+    wanted = windows.join(sizes, "doc_key").select(
+        F.col("doc_key").alias("item_key"), "window", "n_windows",
         F.col("place").alias("item_place"), F.col("slots").alias("item_slots"),
     )
     keyed = docs.select("doc_id", "text").withColumn("doc_key", document_key())
-    found = _windows(keyed.select("doc_key", "text"), True, bitmap).join(wanted, "window")
+    found = _windows(keyed.select("doc_key", "text"), False, bitmap).join(wanted, "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"].isNotNull())
-    stretches = found.groupBy("doc_key", "item_key", "names", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    stretches = found.groupBy("doc_key", "item_key", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("places"), F.flatten(F.collect_set(pairs)).alias("pairs")
     )
     values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
     consistent = stretches.where(F.size(F.array_distinct("pairs")) == values)
     covered = (
-        consistent.select("doc_key", "item_key", "names", "n_windows", F.explode("places").alias("place")).distinct()
-        .groupBy("doc_key", "item_key", "names", "n_windows").count()
-        .groupBy("doc_key", "item_key").agg(F.max(F.col("count") / F.col("n_windows")).alias("containment"))
+        consistent.select("doc_key", "item_key", "n_windows", F.explode("places").alias("place")).distinct()
+        .groupBy("doc_key", "item_key", "n_windows").count()
+        .select("doc_key", "item_key", (F.col("count") / F.col("n_windows")).alias("containment"))
         .where(F.col("containment") >= min_containment)
     )
     ids = keyed.select("doc_key", "doc_id").distinct()

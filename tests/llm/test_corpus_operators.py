@@ -100,6 +100,19 @@ def test_leaks_are_found_with_changed_values(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")
+    return {(r.doc_id, r.item_id): r.containment for r in decontaminate.find_leaks(docs, benchmark).collect()}
+
+
+def test_leaks_with_changed_names_at_sentence_starts(spark):
+    item = "Tom has 3 apples. Tom buys 4 more apples. How many apples does Tom have now?"
+    renamed = item.replace("Tom", "Ann")
+    texts = [renamed, "A heading\n" + renamed, item.lower(), item.upper(), "Tom has 3 apples. Ann sells pears and plums at the market."]
+    assert leaks(spark, texts, [item, item.lower()]) == {(0, 0): 1, (1, 0): 1, (2, 0): 1, (2, 1): 1, (3, 0): 1, (3, 1): 1}
+
+
 def test_leaks_of_documents_equal_verbatim_search(spark, data_dir):
     texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet").collect()
