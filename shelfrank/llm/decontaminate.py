@@ -5,10 +5,12 @@ placeholders, everything else is lower-cased and loses its punctuation. Five-wor
 of these templates are hashed and joined between documents and benchmark items, so a
 question is found again after its numbers or names were changed.
 
-A template match alone could be chance. The values behind the placeholders are therefore
-compared along the matched stretch: every value of the item must stand for one and the
-same value of the document. An item counts as leaked when the windows of consistent
-stretches cover at least ``MIN_CONTAINMENT`` of its own.
+A template match alone could be chance. The names and units behind the placeholders are
+therefore compared along the matched stretch: each of the item stands for the one of the
+document that it meets most often, and windows with another one do not count, unless it
+is the item's own. Numbers are free, as equal numbers often count different things. An
+item counts as leaked when the remaining windows cover at least ``MIN_CONTAINMENT`` of
+its own.
 
 A document is read once. A bitmap of all item windows, of fixed size whatever the size
 of the benchmark, drops the windows that no item has before anything is shuffled.
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.common import document_key, read_documents
@@ -154,7 +156,7 @@ def _windows(docs: DataFrame, every_reading: bool, bitmap=None) -> DataFrame:
                     hit = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
                     owner, place, window, opens, size, spelt = (a[hit] for a in (owner, place, window, opens, size, spelt))
                 slots = [
-                    [words.cores[codes[o + i]] if kind[o + i] != PLAIN and not p >> i & 1 else None for i in range(s)]
+                    [words.cores[codes[o + i]] if kind[o + i] >= NAME_SLOT and not p >> i & 1 else None for i in range(s)]
                     for o, s, p in zip(opens.tolist(), size.tolist(), spelt.tolist())
                 ]
                 keys = batch["doc_key"].slice(low, high - low).take(pa.array(owner))
@@ -178,6 +180,23 @@ def _bitmap(windows: DataFrame) -> bytes:
     return bytes(whole)
 
 
+def _consistent_places(matches: str) -> Column:
+    """Places of the windows of a stretch whose names and units agree with the rest of it."""
+    pairs = F.flatten(F.col(matches)["pairs"])
+    kinds = F.array_distinct(pairs)
+    counted = F.transform(
+        kinds, lambda k: F.struct(F.size(F.filter(pairs, lambda p: p == k)).alias("uses"), k["item_slots"].alias("item"), k["slots"].alias("doc"))
+    )
+    conflicts = F.filter(
+        counted,
+        lambda k: (k["item"] != k["doc"]) & F.exists(counted, lambda other: (other["item"] == k["item"]) & (other > k)),
+    )
+    refused = F.transform(conflicts, lambda k: F.struct(k["item"].alias("item_slots"), k["doc"].alias("slots")))
+    agreeing = F.filter(matches, lambda m: ~F.arrays_overlap(m["pairs"], refused))
+    clear = F.size(kinds) == F.size(F.array_distinct(pairs["item_slots"]))
+    return F.when(clear, F.col(matches)["item_place"]).otherwise(agreeing["item_place"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id, item_id, containment, doc_key`` for every document that holds a benchmark item.
 
@@ -199,12 +218,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     found = _windows(keyed.select("doc_key", "text"), False, bitmap).join(wanted, "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"].isNotNull())
     stretches = found.groupBy("doc_key", "item_key", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"), F.flatten(F.collect_set(pairs)).alias("pairs")
+        F.collect_set(F.struct("item_place", pairs.alias("pairs"))).alias("matches")
     )
-    values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
-    consistent = stretches.where(F.size(F.array_distinct("pairs")) == values)
     covered = (
-        consistent.select("doc_key", "item_key", "n_windows", F.explode("places").alias("place")).distinct()
+        stretches.select("doc_key", "item_key", "n_windows", F.explode(_consistent_places("matches")).alias("place")).distinct()
         .groupBy("doc_key", "item_key", "n_windows").count()
         .select("doc_key", "item_key", (F.col("count") / F.col("n_windows")).alias("containment"))
         .where(F.col("containment") >= min_containment)

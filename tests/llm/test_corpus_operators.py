@@ -113,6 +113,19 @@ def test_leaks_with_changed_names_at_sentence_starts(spark):
     assert leaks(spark, texts, [item, item.lower()]) == {(0, 0): 1, (1, 0): 1, (2, 0): 1, (2, 1): 1, (3, 0): 1, (3, 1): 1}
 
 
+def test_a_conflicting_value_costs_only_its_own_windows(spark):
+    names = (
+        "When the long day at the market was over Alice counted the coins in the old wooden box, and then Alice walked "
+        "slowly along the river to the house where Alice kept the rest of the savings for a new roof."
+    )
+    numbers = "At the market a basket holds 2 apples and 2 pears, so how many pieces of fruit are there in the basket?"
+    edited = names.replace("where Alice", "where Alicia")
+    texts = [edited, numbers.replace("2 apples", "3 apples").replace("2 pears", "5 pears"), edited.replace("Alice", "Carol")]
+    n_windows = len(names.split()) - 4
+    found = leaks(spark, texts, [names, numbers])
+    assert found == {(0, 0): 1 - 5 / n_windows, (1, 1): 1, (2, 0): 1 - 5 / n_windows}
+
+
 def test_leaks_of_documents_equal_verbatim_search(spark, data_dir):
     texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet").collect()
