@@ -12,6 +12,9 @@ is the item's own. Numbers are free, as equal numbers often count different thin
 item counts as leaked when the remaining windows cover at least ``MIN_CONTAINMENT`` of
 its own.
 
+Short questions have few windows, and one lost window would hide them. They are also
+looked up whole, as the sequence of all their lower-cased words.
+
 A document is read once. A bitmap of all item windows, of fixed size whatever the size
 of the benchmark, drops the windows that no item has before anything is shuffled.
 """
@@ -19,7 +22,7 @@ of the benchmark, drops the windows that no item has before anything is shuffled
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ ship_by_value(__name__)
 
 WINDOW_WORDS = 5
 MIN_CONTAINMENT = 0.8
+#: Numbers of words of the items that are also looked up whole. One or two words are everyday phrases, not questions.
+WHOLE_WORDS = range(3, 9)
 BITMAP_BITS = 1 << 26
 BITMAP_CHUNK = 1 << 15
 #: Characters of text whose words are looked up together, and distinct words remembered.
@@ -52,7 +57,7 @@ UNITS = frozenset(
 )
 PLAIN, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
 SENTENCE_ENDS = ".!?:;\"”»|"
-WINDOW_SCHEMA = "doc_key BIGINT, window BIGINT, place INT, slots ARRAY<STRING>"
+WINDOW_SCHEMA = "doc_key BIGINT, window BIGINT, place INT, slots ARRAY<STRING>, whole INT"
 
 
 class Words(dict):
@@ -87,16 +92,31 @@ def hash_word(word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) | 1
 
 
-def template_windows(texts: list[str], words: Words, every_reading: bool) -> tuple[np.ndarray, ...]:
+def word_sequences(owner: np.ndarray, plain: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length, where sequences of that many words start, and their hashes; ``plain`` has those of the words."""
+    sequence = np.zeros(len(plain), np.uint64)
+    for length in range(1, min(max(lengths, default=0), len(plain)) + 1):
+        sequence = (sequence[: len(plain) - length + 1] ^ plain[length - 1 :]) * np.uint64(0xC4CEB9FE1A85EC53)
+        sequence ^= sequence >> np.uint64(33)
+        if length in lengths:
+            opens = np.flatnonzero(owner[: len(sequence)] == owner[length - 1 :])
+            yield length, opens, sequence[opens]
+
+
+def template_windows(texts: list[str], words: Words, every_reading: bool, lengths: Iterable[int] = ()) -> tuple[np.ndarray, ...]:
     """Windows of all texts: text index, place in the text, hash, and the words, kinds and spelt-out words behind them.
 
+    Last come word sequences of the given ``lengths``, with their length; it is 0 for
+    windows. With ``every_reading`` they are only those that make up a whole text.
+
     A capitalised word is a name or an ordinary word, and at the start of a sentence
     nothing tells which. Windows with such a word therefore come twice: with these words
     as placeholders and with them spelt out. With ``every_reading`` a window comes once
     for each choice of capitalised words to spell out. A text with fewer words than a
-    window is one window as a whole; words without a letter or digit are skipped.
+    window is one window as a whole; words without a letter or digit are skipped. A
+    sentence also starts after a line break.
     """
-    split = [t.split() for t in texts]
+    split = [t.replace("\n", " | ").split() for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(s) for s in split])
     codes = np.fromiter((words[w] for s in split for w in s), np.int64, len(owner))
     hashes, kinds, ends = np.array(words.hashes, np.uint64), np.array(words.kinds, np.int8), np.array(words.ends, bool)
@@ -106,7 +126,7 @@ def template_windows(texts: list[str], words: Words, every_reading: bool) -> tup
     owner, codes, starts_sentence = owner[real], codes[real], starts_sentence[real]
     if not len(codes):
         none = np.zeros(0, np.int64)
-        return none, none, none.astype(np.uint64), none, none, none, none, none
+        return none, none, none.astype(np.uint64), none, none, none, none, none, none
     kind, plain = kinds[codes], hashes[codes]
     symbol = np.where(kind == PLAIN, plain, kind.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     count = np.bincount(owner, minlength=len(texts))
@@ -132,11 +152,17 @@ def template_windows(texts: list[str], words: Words, every_reading: bool) -> tup
         following = np.where(spelt >> step & 1, plain[at], symbol[at])
         window = (window ^ np.where(step < sizes, following, 0)) * np.uint64(0xFF51AFD7ED558CCD)
         window ^= window >> np.uint64(33)
-    return owner[opens], place[opens], window, opens, sizes, codes, kind, spelt
+    rows = [(opens, window, sizes, spelt, np.zeros_like(opens))]
+    for length, at, sequence in word_sequences(owner, plain, lengths):
+        kept = count[owner[at]] == length if every_reading else slice(None)
+        no_slots = np.zeros_like(at[kept])
+        rows.append((at[kept], sequence[kept], no_slots, no_slots, no_slots + length))
+    opens, window, sizes, spelt, whole = (np.concatenate(column) for column in zip(*rows))
+    return owner[opens], place[opens], window, opens, sizes, codes, kind, spelt, whole
 
 
-def _windows(docs: DataFrame, every_reading: bool, bitmap=None) -> DataFrame:
-    """Windows of ``doc_key, text`` rows; with a broadcast bitmap, only those it holds."""
+def _windows(docs: DataFrame, every_reading: bool, lengths: Iterable[int], bitmap=None) -> DataFrame:
+    """Windows and word sequences of ``doc_key, text`` rows; with a broadcast bitmap, only those it holds."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
@@ -150,18 +176,25 @@ def _windows(docs: DataFrame, every_reading: bool, bitmap=None) -> DataFrame:
                 texts = [t or "" for t in batch["text"].slice(low, high - low).to_pylist()]
                 if len(words) > REMEMBERED:
                     words = Words()
-                owner, place, window, opens, size, codes, kind, spelt = template_windows(texts, words, every_reading)
+                owner, place, window, opens, size, codes, kind, spelt, whole = template_windows(
+                    texts, words, every_reading, lengths
+                )
                 if known is not None:
                     bit = window & np.uint64(BITMAP_BITS - 1)
                     hit = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    owner, place, window, opens, size, spelt = (a[hit] for a in (owner, place, window, opens, size, spelt))
+                    owner, place, window, opens, size, spelt, whole = (
+                        a[hit] for a in (owner, place, window, opens, size, spelt, whole)
+                    )
                 slots = [
                     [words.cores[codes[o + i]] if kind[o + i] >= NAME_SLOT and not p >> i & 1 else None for i in range(s)]
                     for o, s, p in zip(opens.tolist(), size.tolist(), spelt.tolist())
                 ]
                 keys = batch["doc_key"].slice(low, high - low).take(pa.array(owner))
-                columns = [keys, pa.array(window.view(np.int64)), pa.array(place.astype(np.int32)), pa.array(slots, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_key", "window", "place", "slots"])
+                columns = [
+                    keys, pa.array(window.view(np.int64)), pa.array(place.astype(np.int32)),
+                    pa.array(slots, pa.list_(pa.string())), pa.array(whole.astype(np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_key", "window", "place", "slots", "whole"])
                 low = high
 
     return docs.select("doc_key", "text").mapInArrow(find, WINDOW_SCHEMA)
@@ -201,29 +234,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     """``doc_id, item_id, containment, doc_key`` for every document that holds a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. Null and wordless texts never match. An
-    item shorter than a window matches only texts of the same length.
+    item of one or two words matches only texts of the same length.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("doc_key")).distinct()
     # With their names spelt out, items are also found in texts in capitals, which have no recognisable names.
-    windows = _windows(items, True).checkpoint()
+    windows = _windows(items, True, WHOLE_WORDS).checkpoint()
+    lengths = [r["whole"] for r in windows.where("whole > 0").select("whole").distinct().collect()]
     bitmap = spark.sparkContext.broadcast(_bitmap(windows))
     items = items.select("item_id", F.col("doc_key").alias("item_key"))
-    sizes = windows.groupBy("doc_key").agg(F.countDistinct("place").alias("n_windows"))
-    wanted = windows.join(sizes, "doc_key").select(
-        F.col("doc_key").alias("item_key"), "window", "n_windows",
+    sizes = windows.groupBy("doc_key", "whole").agg(F.countDistinct("place").alias("n_windows"))
+    wanted = windows.join(sizes, ["doc_key", "whole"]).select(
+        F.col("doc_key").alias("item_key"), "window", "whole", "n_windows",
         F.col("place").alias("item_place"), F.col("slots").alias("item_slots"),
     )
     keyed = docs.select("doc_id", "text").withColumn("doc_key", document_key())
-    found = _windows(keyed.select("doc_key", "text"), False, bitmap).join(wanted, "window")
+    found = _windows(keyed.select("doc_key", "text"), False, lengths, bitmap).join(wanted, ["window", "whole"])
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"].isNotNull())
-    stretches = found.groupBy("doc_key", "item_key", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
+    stretches = found.groupBy("doc_key", "item_key", "whole", "n_windows", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set(F.struct("item_place", pairs.alias("pairs"))).alias("matches")
     )
     covered = (
-        stretches.select("doc_key", "item_key", "n_windows", F.explode(_consistent_places("matches")).alias("place")).distinct()
-        .groupBy("doc_key", "item_key", "n_windows").count()
-        .select("doc_key", "item_key", (F.col("count") / F.col("n_windows")).alias("containment"))
+        stretches.select("doc_key", "item_key", "whole", "n_windows", F.explode(_consistent_places("matches")).alias("place")).distinct()
+        .groupBy("doc_key", "item_key", "whole", "n_windows").count()
+        .groupBy("doc_key", "item_key").agg(F.max(F.col("count") / F.col("n_windows")).alias("containment"))
         .where(F.col("containment") >= min_containment)
     )
     ids = keyed.select("doc_key", "doc_id").distinct()

@@ -126,6 +126,12 @@ def test_a_conflicting_value_costs_only_its_own_windows(spark):
     assert found == {(0, 0): 1 - 5 / n_windows, (1, 1): 1, (2, 0): 1 - 5 / n_windows}
 
 
+def test_short_questions_are_found_inside_longer_texts(spark):
+    items = ["What is the capital of France today?", "Who wrote Hamlet?", "Name the longest river that flows through Paris."]
+    texts = [f"Quiz\n{items[0]}", f"A quiz {items[0].lower()} And an answer.", f"First. {items[1]} Next.", "Who wrote it? Hamlet?", f"Quiz {items[2]}"]
+    assert leaks(spark, texts, items) == {(0, 0): 1, (1, 0): 1, (2, 1): 1, (4, 2): 1}
+
+
 def test_leaks_of_documents_equal_verbatim_search(spark, data_dir):
     texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet").collect()
