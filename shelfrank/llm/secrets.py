@@ -2,19 +2,19 @@
 
 Three patterns find assigned secrets, access keys and long hexadecimal strings. Keys
 without a known shape are found by how they look: every other long run of token
-characters is assigned the narrowest encoding that holds it (hexadecimal, base32 or
-base64) and then tested.
-
-* Uniformity: a chi-squared statistic over the alphabet. Written language reuses few
-  letters and repeats them; random keys do not.
-* Runs: how often the string changes between letters, capitals and digits. Words and
-  identifiers change rarely.
+characters is compared with keys and with words.
+
+* Likelihood: a random key draws each character evenly from the alphabet of its encoding.
+  Words and identifiers prefer common letters and seldom change between small letters,
+  capitals, digits and signs. How much likelier a run is as words than as a key bounds
+  the chance that words look so random, whatever the encoding and the length.
+* Uniformity: a chi-squared statistic over the narrowest alphabet that holds the run
+  rejects runs that repeat few characters.
 * Serial correlation: neighbouring characters of a random key are unrelated, those of
   counters and alphabet listings are not.
 
-The first two give the probability that ordinary text of that length looks as random,
-so short strings need stronger evidence than long ones. Within each text the
-Benjamini-Hochberg procedure bounds the share of false discoveries.
+Short runs carry less evidence than long ones. Within each text the Benjamini-Hochberg
+procedure bounds the share of false discoveries.
 """
 
 from __future__ import annotations
@@ -42,38 +42,50 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 MIN_ASSIGNED_VALUE = 12
 
-#: Strict, as identifiers in mixed case with digits look more random than prose does.
-FALSE_DISCOVERY_RATE = 1e-7
-#: Chance that two characters of ordinary text are equal, and that neighbours differ in kind.
-TEXT_COINCIDENCE = 0.065
-TEXT_CLASS_CHANGE = 0.08
+FALSE_DISCOVERY_RATE = 1e-3
 MAX_SERIAL_CORRELATION_Z = 4.0
+DIGITS, SMALL, CAPITALS, SIGNS = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "+/-_"
+#: From the narrowest to the widest.
 ENCODINGS = (
-    ("0123456789abcdef", str.lower),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", str),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", lambda s: s.translate({45: 43, 95: 47})),
+    DIGITS + "abcdef", DIGITS + "ABCDEF", DIGITS + "abcdefABCDEF", CAPITALS + "234567", DIGITS + SMALL, DIGITS + CAPITALS,
+    CAPITALS + SMALL + DIGITS, CAPITALS + SMALL + DIGITS + "+/", CAPITALS + SMALL + DIGITS + "-_",
 )
+#: How often each letter from a to z occurs in identifiers and prose, and what follows a character of each kind.
+LETTER_WEIGHTS = (75, 14, 31, 37, 145, 14, 17, 50, 69, 5, 6, 38, 20, 90, 65, 19, 5, 66, 61, 109, 30, 8, 10, 6, 12, 5)
+NEXT_KIND = {  # digit, small letter, capital, sign
+    DIGITS: (0.75, 0.12, 0.05, 0.08),
+    SMALL: (0.02, 0.80, 0.06, 0.12),
+    CAPITALS: (0.03, 0.32, 0.57, 0.08),
+    SIGNS: (0.06, 0.76, 0.10, 0.08),
+}
+
+
+def _word_costs() -> dict[str, float]:
+    """Logarithm of the chance that words continue with the second character of a pair after the first."""
+    within = {c: 1 / len(kind) for kind in (DIGITS, SIGNS) for c in kind}
+    for letters in (SMALL, CAPITALS):
+        within |= {c: weight / sum(LETTER_WEIGHTS) for c, weight in zip(letters, LETTER_WEIGHTS)}
+    return {
+        first + second: math.log(chance * within[second])
+        for kind, chances in NEXT_KIND.items() for first in kind
+        for following, chance in zip(NEXT_KIND, chances) for second in following
+    }
+
+
+WORD_COSTS = _word_costs()
 REPLACEMENT = "[SECRET]"
 
 
-def _poisson_tail(observed: int, mean: float, upper: bool) -> float:
-    """P(X >= observed) or P(X <= observed) for a Poisson count."""
-    below = sum(math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(observed + (not upper)))
-    return min(1.0, max(1e-300, 1 - below if upper else below))
-
-
 def text_likelihood(value: str) -> float:
     """Upper bound on the chance that ordinary text looks as random as ``value`` does."""
     value = value.rstrip("=")[:4096]
-    for alphabet, fold in ENCODINGS:
-        folded = fold(value)
-        if set(folded) <= set(alphabet):
-            break
-    n = len(folded)
-    counts = {c: folded.count(c) for c in set(folded)}
-    if n < 2 or len(counts) < 6 or not any(c.isdigit() for c in value):
+    n = len(value)
+    counts = {c: value.count(c) for c in set(value)}
+    fitting = [alphabet for alphabet in ENCODINGS if counts.keys() <= set(alphabet)]
+    if n < 2 or len(counts) < 6 or not fitting or not any(c.isdigit() for c in counts):
         return 1.0
-    codes = [alphabet.index(c) for c in folded]
+    alphabet = fitting[0]
+    codes = [alphabet.index(c) for c in value]
     mean = sum(codes) / n
     spread = sum((c - mean) ** 2 for c in codes)
     serial = sum((a - mean) * (b - mean) for a, b in zip(codes, codes[1:])) / spread * math.sqrt(n)
@@ -82,13 +94,10 @@ def text_likelihood(value: str) -> float:
     freedom = len(alphabet) - 1
     if abs(serial) > MAX_SERIAL_CORRELATION_Z or chi_squared > freedom + 5 * math.sqrt(2 * freedom):
         return 1.0
-    kinds = [c.isdigit() * 2 + c.isupper() for c in value]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    coincidences = sum(c * (c - 1) // 2 for c in counts.values())
-    uniform = 1.0
-    if len(alphabet) > 16:  # sixteen symbols coincide as often as letters of a language do
-        uniform = _poisson_tail(coincidences, TEXT_COINCIDENCE * n * (n - 1) / 2, upper=False)
-    return max(uniform * _poisson_tail(changes, TEXT_CLASS_CHANGE * n, upper=True), 1e-300)
+    # The first character is left out on both sides. Every encoding is as likely as the others.
+    as_words = sum(WORD_COSTS[a + b] for a, b in zip(value, value[1:]))
+    as_key = -(n - 1) * math.log(len(alphabet)) - math.log(len(ENCODINGS))
+    return math.exp(max(min(as_words - as_key, 0.0), -690.0))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
