@@ -44,14 +44,17 @@ MIN_ASSIGNED_VALUE = 12
 
 FALSE_DISCOVERY_RATE = 1e-3
 MAX_SERIAL_CORRELATION_Z = 4.0
+#: Longer runs are judged in pieces, as a key may follow padding or words.
+PIECE_CHARS = 256
 DIGITS, SMALL, CAPITALS, SIGNS = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "+/-_"
 #: From the narrowest to the widest.
 ENCODINGS = (
     DIGITS + "abcdef", DIGITS + "ABCDEF", DIGITS + "abcdefABCDEF", CAPITALS + "234567", DIGITS + SMALL, DIGITS + CAPITALS,
     CAPITALS + SMALL + DIGITS, CAPITALS + SMALL + DIGITS + "+/", CAPITALS + SMALL + DIGITS + "-_",
 )
-#: How often each letter from a to z occurs in identifiers and prose, and what follows a character of each kind.
+#: How often each letter from a to z and each sign occurs in identifiers and prose, and what follows each kind of character.
 LETTER_WEIGHTS = (75, 14, 31, 37, 145, 14, 17, 50, 69, 5, 6, 38, 20, 90, 65, 19, 5, 66, 61, 109, 30, 8, 10, 6, 12, 5)
+SIGN_WEIGHTS = (2, 20, 20, 58)
 NEXT_KIND = {  # digit, small letter, capital, sign
     DIGITS: (0.75, 0.12, 0.05, 0.08),
     SMALL: (0.02, 0.80, 0.06, 0.12),
@@ -62,9 +65,8 @@ NEXT_KIND = {  # digit, small letter, capital, sign
 
 def _word_costs() -> dict[str, float]:
     """Logarithm of the chance that words continue with the second character of a pair after the first."""
-    within = {c: 1 / len(kind) for kind in (DIGITS, SIGNS) for c in kind}
-    for letters in (SMALL, CAPITALS):
-        within |= {c: weight / sum(LETTER_WEIGHTS) for c, weight in zip(letters, LETTER_WEIGHTS)}
+    weights = {DIGITS: (1,) * 10, SMALL: LETTER_WEIGHTS, CAPITALS: LETTER_WEIGHTS, SIGNS: SIGN_WEIGHTS}
+    within = {c: weight / sum(each) for kind, each in weights.items() for c, weight in zip(kind, each)}
     return {
         first + second: math.log(chance * within[second])
         for kind, chances in NEXT_KIND.items() for first in kind
@@ -78,7 +80,7 @@ REPLACEMENT = "[SECRET]"
 
 def text_likelihood(value: str) -> float:
     """Upper bound on the chance that ordinary text looks as random as ``value`` does."""
-    value = value.rstrip("=")[:4096]
+    value = value.rstrip("=")
     n = len(value)
     counts = {c: value.count(c) for c in set(value)}
     fitting = [alphabet for alphabet in ENCODINGS if counts.keys() <= set(alphabet)]
@@ -112,14 +114,20 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     candidates = []
     for m in CANDIDATE.finditer(text):
         if not any(start < m.end() and m.start() < end for start, _, end in spans):
-            candidates.append((text_likelihood(m[0]), m.start(), m.end()))
+            pieces = -(-len(m[0]) // PIECE_CHARS)
+            cuts = [m.start() + len(m[0]) * i // pieces for i in range(pieces + 1)]
+            candidates += [(text_likelihood(text[a:b]), a, b) for a, b in zip(cuts, cuts[1:])]
     candidates.sort()
     accepted = 0
     for i, (p, _, _) in enumerate(candidates, 1):
         if p <= FALSE_DISCOVERY_RATE * i / len(candidates):
             accepted = i
-    spans += [(start, 3, end) for _, start, end in candidates[:accepted]]
-    return sorted(spans)
+    joined: list[tuple[int, int, int]] = []
+    for start, end in sorted((start, end) for _, start, end in candidates[:accepted]):
+        if joined and joined[-1][2] == start:
+            start = joined.pop()[0]
+        joined.append((start, 3, end))
+    return sorted(spans + joined)
 
 
 def _described(spans: list[tuple[int, int, int]]) -> str:
