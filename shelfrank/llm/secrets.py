@@ -84,7 +84,7 @@ def text_likelihood(value: str) -> float:
     n = len(value)
     counts = {c: value.count(c) for c in set(value)}
     fitting = [alphabet for alphabet in ENCODINGS if counts.keys() <= set(alphabet)]
-    if n < 2 or len(counts) < 6 or not fitting or not any(c.isdigit() for c in counts):
+    if n < 2 or len(counts) < 6 or not fitting or sum(not counts.keys().isdisjoint(kind) for kind in (DIGITS, SMALL, CAPITALS)) < 2:
         return 1.0
     alphabet = fitting[0]
     codes = [alphabet.index(c) for c in value]
