@@ -29,16 +29,25 @@ def sample_texts(df: DataFrame, group_col: str, per_group: int, max_bytes: int)
     """At most ``per_group`` distinct texts of each group, for fitting a model on the driver.
 
     The hash of a text decides whether it is taken, so the sample does not depend on
-    partitioning and repeats of a text count once. Texts above ``max_bytes`` are left
-    out, which bounds the sample by ``groups * per_group * max_bytes``.
+    partitioning and repeats of a text count once. Texts above ``max_bytes`` are taken
+    only where a group has too few others, and then by their first ``max_bytes / 4``
+    characters, which bounds the sample by ``groups * per_group * max_bytes``.
     """
     usable = df.where(F.col(group_col).isNotNull() & F.col("text").isNotNull())
-    sizes = {r[0]: r[1] for r in usable.groupBy(group_col).count().collect()}
+    fits = F.octet_length("text") <= max_bytes
+    sizes = {r[0]: (r[1], r[2]) for r in usable.groupBy(group_col).agg(F.count_if(fits), F.count_if(~fits)).collect()}
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for g, n in sizes.items() for x in (g, min(1.0, 1.5 * per_group / n))])
-    taken = usable.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < share[F.col(group_col)] * HASH_RANGE)
-    return collect_texts(taken, group_col, per_group, max_bytes)
+
+    def share(wanted: dict[object, float]) -> Column:
+        return F.create_map(*[F.lit(x) for g, part in wanted.items() for x in (g, float(min(1.0, part)))])[F.col(group_col)]
+
+    of_short = share({g: 1.5 * per_group / max(short, 1) for g, (short, _) in sizes.items()})
+    of_long = share({g: 1.5 * max(per_group - short, 0) / max(long, 1) for g, (short, long) in sizes.items()})
+    draw = F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE))
+    taken = usable.where(draw < F.when(fits, of_short).otherwise(of_long) * HASH_RANGE)
+    excerpt = F.when(fits, F.col("text")).otherwise(F.substring("text", 1, max_bytes // 4))
+    return collect_texts(taken.withColumn("text", excerpt), group_col, per_group, max_bytes)
 
 
 def collect_texts(df: DataFrame, group_col: str, per_group: int, max_bytes: int) -> dict[object, list[str]]:
