@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.runtime import ship_by_value
 from shelfrank.sources.tables import read_table
 
+ship_by_value(__name__)
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 HASH_RANGE = 1 << 32
 
@@ -15,6 +21,18 @@ def read_documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFra
     return read_table(spark, base_dir, "documents", list(columns) or DOCUMENT_COLUMNS)
 
 
+def start_lean() -> None:
+    """Return memory that earlier tasks of this Python worker have freed to the system.
+
+    Workers live on from stage to stage, and allocators keep what a stage needed at its
+    peak. Without this, a job of several stages adds up the peaks of all of them.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def is_held_out(id_col: str = "doc_id") -> Column:
     """True for the fifth of all ids that no model learns from; false for a null id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))

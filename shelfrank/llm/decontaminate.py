@@ -31,9 +31,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import document_key, read_documents
-from shelfrank.runtime import ship_by_value
-from shelfrank.sources.tables import read_table
+from shelfrank.llm.common import document_key, read_documents, start_lean
+from shelfrank.runtime import ship_by_value, work_dir
+from shelfrank.sources.tables import read_table, write_table
 
 ship_by_value(__name__)
 
@@ -165,6 +165,7 @@ def _windows(docs: DataFrame, every_reading: bool, lengths: Iterable[int], bitma
     """Windows and word sequences of ``doc_key, text`` rows; with a broadcast bitmap, only those it holds."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_lean()
         known = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
         words = Words()
         for batch in batches:
@@ -266,7 +267,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Leave out the documents that hold a benchmark item."""
-    leaked = find_leaks(docs, benchmark, min_containment).select(F.col("doc_key").alias("_key"))
+    leaked = find_leaks(docs, benchmark, min_containment).select(F.col("doc_key").alias("_key")).distinct()
+    # A written table has a known size: where it is small it is broadcast, and no text is shuffled.
+    leaked = write_table(leaked, work_dir(docs.sparkSession, "leaks"))
     return docs.withColumn("_key", document_key()).join(leaked, "_key", "left_anti").drop("_key")
 
 

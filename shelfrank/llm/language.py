@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import is_held_out, read_documents, sample_texts
+from shelfrank.llm.common import is_held_out, read_documents, sample_texts, start_lean
 from shelfrank.runtime import ship_by_value
 
 ship_by_value(__name__)
@@ -145,6 +145,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     @F.arrow_udf(found)
     def best_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        start_lean()
         known = LanguageModel(**shared.value)
         names = pa.array(known.languages)
         for texts in batches:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import read_documents
+from shelfrank.llm.common import read_documents, start_lean
 from shelfrank.runtime import ship_by_value
 
 ship_by_value(__name__)
@@ -165,6 +165,7 @@ def redact_secrets(docs: DataFrame, replacement: str = REPLACEMENT) -> DataFrame
 
     @F.arrow_udf("string")
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        start_lean()
         for texts in batches:
             cleaned = []
             for text in texts.to_pylist():

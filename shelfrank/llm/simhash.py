@@ -23,9 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import document_key, read_documents
+from shelfrank.llm.common import document_key, read_documents, start_lean
 from shelfrank.llm.components import connected_components
-from shelfrank.runtime import checkpoint_dir, ship_by_value
+from shelfrank.runtime import checkpoint_dir, ship_by_value, work_dir
+from shelfrank.sources.tables import write_table
 
 ship_by_value(__name__)
 
@@ -67,6 +68,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
     @F.arrow_udf("bigint")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        start_lean()
         for texts in batches:
             prints = [text_fingerprint(t.as_py() or b"", shingle_words) for t in texts]
             yield pa.array(np.array(prints, np.uint64).view(np.int64))
@@ -222,10 +224,18 @@ def near_duplicate_groups(
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Of each group of near duplicates, keep the row with the smallest ``doc_id``; repeated rows count once."""
     keyed = docs.withColumn("_key", document_key())
-    groups = near_duplicate_groups(keyed, shingle_words, distance, carry=("_key",))
+    groups = near_duplicate_groups(keyed, shingle_words, distance, carry=("_key",)).select("doc_id", "root", "_key").checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
-    kept = groups.groupBy("root").agg(first.alias("_key")).select("_key")
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    kept = groups.groupBy("root").agg(first.alias("_key")).select("_key", F.lit(True).alias("is_kept"))
+    rows = groups.groupBy("_key").count().join(kept, "_key", "left")
+    # Far fewer rows go than stay. As written tables of known size, the keys of the exceptions
+    # are broadcast where they are few, and then no text is shuffled.
+    folder = work_dir(docs.sparkSession, "near-duplicates")
+    dropped = write_table(rows.where("is_kept IS NULL").select("_key"), f"{folder}/dropped")
+    repeated = write_table(rows.where("is_kept AND count > 1").select("_key"), f"{folder}/repeated")
+    remaining = keyed.join(dropped, "_key", "left_anti")
+    once = remaining.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return remaining.join(repeated, "_key", "left_anti").unionByName(once).drop("_key")
 
 
 def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.common import read_documents
+from shelfrank.llm.common import read_documents, start_lean
 from shelfrank.llm.pretokens import LONGEST_REMEMBERED, MARKER, REMEMBERED, PieceModel, load_model, split_text
 from shelfrank.runtime import ship_by_value
 
@@ -177,6 +177,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("struct<token_ids: array<int>, round_trips: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        start_lean()
         transducer = PieceTransducer.from_tables(shared.value)
         for texts in batches:
             ids, exact = [], []
