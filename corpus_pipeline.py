@@ -19,10 +19,18 @@ from shelfrank.runtime import work_dir
 from shelfrank.sources.tables import read_table, write_table
 
 MIN_LANGUAGE_SCORE = 0.5
+#: Documents handed to a Python worker at once. Spark's default of 10,000 can be a gigabyte of long texts.
+DOCUMENTS_PER_BATCH = 500
+
+
+def hand_over_few(spark: SparkSession) -> None:
+    """Bound the memory of the stages: whole texts go to the Python workers in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop texts without letters or without a clear language; fill in missing language labels."""
+    hand_over_few(spark)
     model = language.fit_languages(docs.where(F.col("doc_id").isNotNull() & ~is_held_out()))
     known = language.identify_languages(docs, model).where(
         (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -32,23 +40,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    hand_over_few(spark)
     return simhash.keep_one_of_each_group(docs).select(DOCUMENT_COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a question of the benchmark."""
+    hand_over_few(spark)
     benchmark = read_table(spark, base_dir, "benchmark", ["item_id", "text"])
     return decontaminate.drop_leaks(docs, benchmark).select(DOCUMENT_COLUMNS)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace keys and passwords in the text; no document is dropped."""
+    hand_over_few(spark)
     clean = secrets.redact_secrets(docs)
     return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(DOCUMENT_COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every remaining document."""
+    hand_over_few(spark)
     encoded = transducer.encode_texts(docs, pretokens.load_model())
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trips")
 
