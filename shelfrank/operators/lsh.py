@@ -112,7 +112,7 @@ def load_index(spark: SparkSession, path: str) -> tuple[DataFrame, dict]:
     return idx, params
 
 
-def _place(vectors: DataFrame, id_col: str, n_bits: int, seed: int, dim: int) -> DataFrame:
+def place_vectors(vectors: DataFrame, id_col: str, n_bits: int, seed: int, dim: int) -> DataFrame:
     """(id, features, bucket, margins): the bucket in table 0, and the squared cosine to each of its planes."""
 
     def place(batches):
@@ -241,12 +241,26 @@ def ann_top_k(queries: DataFrame, items: DataFrame, k: int, metric: str, query_i
     if not n_queries or not n_items:
         return queries.sparkSession.createDataFrame([], "q BIGINT, rank INT, i BIGINT, score DOUBLE")
     bits = n_bits or int(min(MAX_PROBE_BITS, max(2, round(math.log2(n_queries / (QUERY_BLOCK / 2))))))
-    q, it = _place(queries, query_id, bits, seed, dim), _place(items, item_id, bits, seed, dim)
+    q, it = place_vectors(queries, query_id, bits, seed, dim), place_vectors(items, item_id, bits, seed, dim)
+    return search_placed(q, it, k, metric, bits, dim, n_queries, n_items, recall)
+
+
+def search_placed(q: DataFrame, it: DataFrame, k: int, metric: str, bits: int, dim: int, n_queries: int, n_items: int,
+                  recall: float = TARGET_RECALL, prune: bool = False) -> DataFrame:
+    """The bucket search over vectors that ``place_vectors`` has put in their buckets.
+
+    With ``prune``, items are read only from the buckets that some query visits, which
+    pays off where ``it`` is stored by bucket.
+    """
     homes = q.groupBy(F.col("bucket").alias("home")).agg(
         F.ceil(F.count(F.lit(1)) / QUERY_BLOCK).cast("int").alias("parts"),
         F.array(*[F.avg(F.col("margins")[j]) for j in range(bits)]).alias("margins"),
     )
     steps = _buckets_to_visit(q, it, homes, k, metric, bits, recall)
+    if prune:
+        # At most one number per bucket of the index.
+        buckets = [r["bucket"] for r in _probes(homes, bits, steps).select("bucket").distinct().collect()]
+        it = it.where(F.col("bucket").isin(buckets))
     parts = homes.select("home", "parts")
     visiting = q.withColumnRenamed("bucket", "home").join(parts, "home").select(
         "home", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(False).alias("is_item"), "id", "features"
@@ -257,7 +271,7 @@ def ann_top_k(queries: DataFrame, items: DataFrame, k: int, metric: str, query_i
     # Scoring costs more than reading: partitions follow the number of blocks, not their bytes.
     n_blocks = 2 * math.ceil(n_queries / QUERY_BLOCK)
     n_visited = n_blocks * n_items * steps / (1 << bits)
-    n_parts = max(min(n_blocks, 4 * queries.sparkSession.sparkContext.defaultParallelism), math.ceil(n_visited / TASK_ROWS))
+    n_parts = max(min(n_blocks, 4 * q.sparkSession.sparkContext.defaultParallelism), math.ceil(n_visited / TASK_ROWS))
     blocks = visiting.unionByName(visited).repartition(n_parts, "home", "part").sortWithinPartitions("home", "part", "is_item")
     return blocks.mapInArrow(_stream_scorer(k, metric == "cosine", dim), "q BIGINT, rank INT, i BIGINT, score DOUBLE")
 
