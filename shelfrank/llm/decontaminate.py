@@ -12,6 +12,10 @@ is the item's own. Numbers are free, as equal numbers often count different thin
 item counts as leaked when the remaining windows cover at least ``MIN_CONTAINMENT`` of
 its own.
 
+Windows of little else than placeholders would match any list of names or numbers. With
+fewer than ``MIN_LITERAL_WORDS`` spelt-out words, a window is therefore compared word for
+word, and an item is judged by its other windows if it has any.
+
 Short questions have few windows, and one lost window would hide them. They are also
 looked up whole, as the sequence of all their lower-cased words.
 
@@ -38,6 +42,7 @@ from shelfrank.sources.tables import read_table, write_table
 ship_by_value(__name__)
 
 WINDOW_WORDS = 5
+MIN_LITERAL_WORDS = 2
 MIN_CONTAINMENT = 0.8
 #: Numbers of words of the items that are also looked up whole. One or two words are everyday phrases, not questions.
 WHOLE_WORDS = range(3, 9)
@@ -57,7 +62,7 @@ UNITS = frozenset(
 )
 PLAIN, NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = range(4)
 SENTENCE_ENDS = ".!?:;\"”»|"
-WINDOW_SCHEMA = "doc_key BIGINT, window BIGINT, place INT, slots ARRAY<STRING>, whole INT"
+WINDOW_SCHEMA = "doc_key BIGINT, window BIGINT, place INT, slots ARRAY<STRING>, whole INT, vague BOOLEAN"
 
 
 class Words(dict):
@@ -106,8 +111,9 @@ def word_sequences(owner: np.ndarray, plain: np.ndarray, lengths: Iterable[int])
 def template_windows(texts: list[str], words: Words, every_reading: bool, lengths: Iterable[int] = ()) -> tuple[np.ndarray, ...]:
     """Windows of all texts: text index, place in the text, hash, and the words, kinds and spelt-out words behind them.
 
-    Last come word sequences of the given ``lengths``, with their length; it is 0 for
-    windows. With ``every_reading`` they are only those that make up a whole text.
+    Then come word sequences of the given ``lengths``, with their length; it is 0 for
+    windows. The last array is true for windows that say little without their names and
+    numbers. With ``every_reading`` they are only those that make up a whole text.
 
     A capitalised word is a name or an ordinary word, and at the start of a sentence
     nothing tells which. Windows with such a word therefore come twice: with these words
@@ -126,7 +132,7 @@ def template_windows(texts: list[str], words: Words, every_reading: bool, length
     owner, codes, starts_sentence = owner[real], codes[real], starts_sentence[real]
     if not len(codes):
         none = np.zeros(0, np.int64)
-        return none, none, none.astype(np.uint64), none, none, none, none, none, none
+        return none, none, none.astype(np.uint64), none, none, none, none, none, none, none.astype(bool)
     kind, plain = kinds[codes], hashes[codes]
     symbol = np.where(kind == PLAIN, plain, kind.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     count = np.bincount(owner, minlength=len(texts))
@@ -136,29 +142,33 @@ def template_windows(texts: list[str], words: Words, every_reading: bool, length
     opens = np.flatnonzero(place <= (count - size)[owner])
     # One bit for each word of a window that may be spelt out.
     unsure = (kind == NAME_SLOT) & (starts_sentence | every_reading)
-    choices = np.zeros(len(opens), np.int64)
+    choices, placeholders = np.zeros(len(opens), np.int64), np.zeros(len(opens), np.int64)
     for step in range(WINDOW_WORDS):
-        choices |= (unsure[np.minimum(opens + step, len(codes) - 1)] & (step < size[owner[opens]])).astype(np.int64) << step
+        at, inside = np.minimum(opens + step, len(codes) - 1), step < size[owner[opens]]
+        choices |= (unsure[at] & inside).astype(np.int64) << step
+        placeholders |= ((kind[at] != PLAIN) & inside).astype(np.int64) << step
     if every_reading:
         chosen, spelt = np.nonzero((np.arange(1 << WINDOW_WORDS) & ~choices[:, None]) == 0)
     else:
         doubled = np.flatnonzero(choices)
         chosen, spelt = np.r_[np.arange(len(opens)), doubled], np.r_[np.zeros(len(opens), np.int64), choices[doubled]]
-    opens = opens[chosen]
+    opens, placeholders = opens[chosen], placeholders[chosen]
     sizes = size[owner[opens]]
+    vague = sizes - np.bitwise_count(placeholders) < MIN_LITERAL_WORDS
+    spelt = np.where(sizes - np.bitwise_count(placeholders & ~spelt) < MIN_LITERAL_WORDS, (1 << WINDOW_WORDS) - 1, spelt)
     window = np.zeros(len(opens), np.uint64)
     for step in range(WINDOW_WORDS):
         at = np.minimum(opens + step, len(codes) - 1)
         following = np.where(spelt >> step & 1, plain[at], symbol[at])
         window = (window ^ np.where(step < sizes, following, 0)) * np.uint64(0xFF51AFD7ED558CCD)
         window ^= window >> np.uint64(33)
-    rows = [(opens, window, sizes, spelt, np.zeros_like(opens))]
+    rows = [(opens, window, sizes, spelt, np.zeros_like(opens), vague)]
     for length, at, sequence in word_sequences(owner, plain, lengths):
         kept = count[owner[at]] == length if every_reading else slice(None)
         no_slots = np.zeros_like(at[kept])
-        rows.append((at[kept], sequence[kept], no_slots, no_slots, no_slots + length))
-    opens, window, sizes, spelt, whole = (np.concatenate(column) for column in zip(*rows))
-    return owner[opens], place[opens], window, opens, sizes, codes, kind, spelt, whole
+        rows.append((at[kept], sequence[kept], no_slots, no_slots, no_slots + length, no_slots > 0))
+    opens, window, sizes, spelt, whole, vague = (np.concatenate(column) for column in zip(*rows))
+    return owner[opens], place[opens], window, opens, sizes, codes, kind, spelt, whole, vague
 
 
 def _windows(docs: DataFrame, every_reading: bool, lengths: Iterable[int], bitmap=None) -> DataFrame:
@@ -177,14 +187,14 @@ def _windows(docs: DataFrame, every_reading: bool, lengths: Iterable[int], bitma
                 texts = [t or "" for t in batch["text"].slice(low, high - low).to_pylist()]
                 if len(words) > REMEMBERED:
                     words = Words()
-                owner, place, window, opens, size, codes, kind, spelt, whole = template_windows(
+                owner, place, window, opens, size, codes, kind, spelt, whole, vague = template_windows(
                     texts, words, every_reading, lengths
                 )
                 if known is not None:
                     bit = window & np.uint64(BITMAP_BITS - 1)
                     hit = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    owner, place, window, opens, size, spelt, whole = (
-                        a[hit] for a in (owner, place, window, opens, size, spelt, whole)
+                    owner, place, window, opens, size, spelt, whole, vague = (
+                        a[hit] for a in (owner, place, window, opens, size, spelt, whole, vague)
                     )
                 slots = [
                     [words.cores[codes[o + i]] if kind[o + i] >= NAME_SLOT and not p >> i & 1 else None for i in range(s)]
@@ -193,9 +203,9 @@ def _windows(docs: DataFrame, every_reading: bool, lengths: Iterable[int], bitma
                 keys = batch["doc_key"].slice(low, high - low).take(pa.array(owner))
                 columns = [
                     keys, pa.array(window.view(np.int64)), pa.array(place.astype(np.int32)),
-                    pa.array(slots, pa.list_(pa.string())), pa.array(whole.astype(np.int32)),
+                    pa.array(slots, pa.list_(pa.string())), pa.array(whole.astype(np.int32)), pa.array(vague),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_key", "window", "place", "slots", "whole"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_key", "window", "place", "slots", "whole", "vague"])
                 low = high
 
     return docs.select("doc_key", "text").mapInArrow(find, WINDOW_SCHEMA)
@@ -240,13 +250,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     spark = docs.sparkSession
     items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("doc_key")).distinct()
     # With their names spelt out, items are also found in texts in capitals, which have no recognisable names.
-    windows = _windows(items, True, WHOLE_WORDS).checkpoint()
+    windows = _windows(items, True, WHOLE_WORDS).distinct()
+    sizes = windows.groupBy("doc_key", "whole").agg(
+        F.countDistinct(F.when(~F.col("vague"), F.col("place"))).alias("n_clear"), F.countDistinct("place").alias("n_places")
+    )
+    windows = windows.join(sizes, ["doc_key", "whole"]).where("NOT vague OR n_clear = 0").checkpoint()
     lengths = [r["whole"] for r in windows.where("whole > 0").select("whole").distinct().collect()]
     bitmap = spark.sparkContext.broadcast(_bitmap(windows))
     items = items.select("item_id", F.col("doc_key").alias("item_key"))
-    sizes = windows.groupBy("doc_key", "whole").agg(F.countDistinct("place").alias("n_windows"))
-    wanted = windows.join(sizes, ["doc_key", "whole"]).select(
-        F.col("doc_key").alias("item_key"), "window", "whole", "n_windows",
+    wanted = windows.select(
+        F.col("doc_key").alias("item_key"), "window", "whole", F.when(F.col("n_clear") > 0, F.col("n_clear")).otherwise(F.col("n_places")).alias("n_windows"),
         F.col("place").alias("item_place"), F.col("slots").alias("item_slots"),
     )
     keyed = docs.select("doc_id", "text").withColumn("doc_key", document_key())
