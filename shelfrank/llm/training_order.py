@@ -15,9 +15,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ ship_by_value(__name__)
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The pattern looks ahead from white space and fails on runs of about a million characters.
+#: Runs above this length are cut out and encoded by themselves, as the one piece they are.
+LONG_RUN = 10_000
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEQUENCE_TOKENS = 2_048
 SHARD_SEQUENCES = 8_192
 #: Sequences that a task gathers before it passes them on.
@@ -67,6 +72,25 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def make_encode(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """The function from a text to its token ids."""
+    import tiktoken
+
+    words = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    spaces = tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+    # The last character of a run belongs to what follows it, unless the text ends there.
+    long_run = re.compile(f"[{WHITE_SPACE}]{{{LONG_RUN},}}(?:\\Z|(?=[{WHITE_SPACE}]))")
+
+    def encode(text: str) -> list[int]:
+        tokens, done = [], 0
+        for run in long_run.finditer(text):
+            tokens += words.encode_ordinary(text[done : run.start()]) + spaces.encode_ordinary(run[0])
+            done = run.end()
+        return tokens + words.encode_ordinary(text[done:])
+
+    return encode
+
+
 def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack the documents of each input partition into sequences.
 
@@ -80,9 +104,7 @@ def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], sequence_tokens: in
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        encode = make_encode(shared.value)
         waiting: list[np.ndarray] = []
         owners: list[tuple[int, int | None]] = []  # position in ``waiting`` where each document begins
         size = part = place = 0
@@ -110,7 +132,7 @@ def pack_sequences(docs: DataFrame, ranks: dict[bytes, int], sequence_tokens: in
             for number, doc_id, text in zip(batch["part"], batch["doc_id"], batch["text"]):
                 part = number.as_py()
                 owners.append((size, doc_id.as_py()))
-                waiting.append(np.array([*encoding.encode_ordinary(text.as_py() or ""), end], TOKEN_TYPE))
+                waiting.append(np.array([*encode(text.as_py() or ""), end], TOKEN_TYPE))
                 size += len(waiting[-1])
                 if size >= SEQUENCES_AT_ONCE * sequence_tokens:
                     yield cut(final=False)
@@ -139,9 +161,14 @@ def write_in_order(
     """Write packed sequences as shards under ``path`` and return one index row per slot.
 
     A task writes a shard under a name of its own and then renames it, so a repeated
-    task leaves whole files only. ``order.json`` holds what a reader needs.
+    task leaves whole files only. ``order.json`` holds what a reader needs. A folder that
+    already holds shards is refused with ``FileExistsError``: their order is another one.
     """
     spark = sequences.sparkSession
+    store, folder = open_store(path)
+    store.create_dir(folder, recursive=True)
+    if any(f.base_name.startswith(("shard-", ".shard-")) or f.base_name == "order.json" for f in store.get_file_info(fs.FileSelector(folder))):
+        raise FileExistsError(f"{path} already holds shards; write to a new folder")
     checkpoint_dir(spark)
     sequences = sequences.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["part"]: r["count"] for r in sequences.groupBy("part").count().collect()}
@@ -185,8 +212,6 @@ def write_in_order(
         if file:
             finish()
 
-    store, folder = open_store(path)
-    store.create_dir(folder, recursive=True)
     slotted = sequences.withColumn("placed", place("part", "place")).select("placed.*", "first_doc_id", "n_tokens", "tokens")
     dealt = slotted.withColumns(
         {
@@ -194,7 +219,8 @@ def write_in_order(
             "byte_offset": F.col("slot") % shard_sequences * stride,
         }
     )
-    index = dealt.repartition("shard").sortWithinPartitions("shard", "slot").mapInArrow(write, INDEX_SCHEMA).checkpoint()
+    shards = max(1, -(-total // shard_sequences))
+    index = dealt.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").mapInArrow(write, INDEX_SCHEMA).checkpoint()
     sequences.unpersist()
     with store.open_output_stream(f"{folder}/order.json") as file:
         about = {"sequences": total, "sequence_tokens": sequence_tokens, "shard_sequences": shard_sequences, "token_type": TOKEN_TYPE, "key": key}
