@@ -32,6 +32,7 @@ DICTIONARY_SHARE = 0.5
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
 RIDGE = 1e-2
+MIN_LENGTH_SPREAD = 0.1
 GOOD_THRESHOLD = 0.3
 
 
@@ -76,7 +77,8 @@ def build_model(good_texts: list[str], bad_texts: list[str]) -> QualityModel | N
     rest = [texts[cut:] or texts for texts, cut in zip(kinds, cuts)]
     x = _features(_compressors(good, bad), rest[0] + rest[1])
     y = np.r_[np.ones(len(rest[0])), np.zeros(len(rest[1]))]
-    centre, scale = x.mean(0), x.std(0) + 1e-9
+    # Examples of one length say nothing about the length of other texts.
+    centre, scale = x.mean(0), np.maximum(x.std(0) + 1e-9, [0, 0, MIN_LENGTH_SPREAD])
     z = np.c_[np.ones(len(x)), (x - centre) / scale]
     weights = np.zeros(z.shape[1])
     penalty = RIDGE * len(x) / 100 * np.diag([0.0, 1, 1, 1]) + 1e-9 * np.eye(4)
@@ -94,7 +96,8 @@ def fit_quality(
     """Fit on a bounded sample of the labelled documents; ``quality`` is 1 for good and 0 for bad.
 
     Ids are drawn from ``labels`` first. Only these few are sent to the documents, so no
-    text is shuffled but those of the sample.
+    text is shuffled but those of the sample. Where all texts of a label are longer than
+    ``max_bytes``, both labels are learned from the beginnings of texts.
     """
     marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality").distinct()
     sizes = {r["quality"]: r["count"] for r in marks.groupBy("quality").count().collect()}
@@ -105,7 +108,11 @@ def fit_quality(
     )
     drawn = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_RANGE)) < share * HASH_RANGE)
     # Distinct ids, about three times ``texts_per_label`` at most.
-    sample = collect_texts(docs.join(F.broadcast(drawn), "doc_id"), "quality", texts_per_label, max_bytes)
+    marked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    sample = collect_texts(marked, "quality", texts_per_label, max_bytes)
+    if not (sample.get(0) and sample.get(1)):
+        # Four bytes hold any character.
+        sample = collect_texts(marked.withColumn("text", F.substring("text", 1, max_bytes // 4)), "quality", texts_per_label, max_bytes)
     return build_model(sample.get(1, []), sample.get(0, []))
 
 
