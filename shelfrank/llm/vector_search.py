@@ -28,7 +28,10 @@ ship_by_value(__name__)
 QUERY_STEP = 50
 TOP_K = 5
 QUANTISATION = 256
-PART_VECTORS = 8_192
+#: Values of the vectors that one task holds. Every query is sent to every part, so parts are as large as memory allows.
+PART_VALUES = 1 << 23
+#: Smaller parts are made only while there are tasks to spare.
+LEAST_PART_VECTORS = 8_192
 BLOCK_VECTORS = 64
 #: Sums below this are exact in double precision.
 EXACT = 2.0**53
@@ -71,13 +74,15 @@ class BlockIndex:
         return ids, scores
 
 
-def top_k(vectors: DataFrame, is_query: Column, k: int = TOP_K, part_vectors: int = PART_VECTORS) -> DataFrame:
+def top_k(vectors: DataFrame, is_query: Column, k: int = TOP_K, part_values: int = PART_VALUES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k best inner products of every query row.
 
     Vectors meet only vectors of the same length.
     """
     codes = quantised(vectors)
-    parts = -(-codes.count() // part_vectors) or 1
+    n_vectors, n_values = codes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("codes")), F.lit(0))).first()
+    spare = min(-(-n_vectors // LEAST_PART_VECTORS), vectors.sparkSession.sparkContext.defaultParallelism)
+    parts = max(1, -(-n_values // part_values), spare)
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part")
     stored = codes.select(part, F.lit(False).alias("query"), "vec_id", "codes")
     asked = codes.where(is_query).select(

@@ -132,6 +132,15 @@ def test_short_questions_are_found_inside_longer_texts(spark):
     assert leaks(spark, texts, items) == {(0, 0): 1, (1, 0): 1, (2, 1): 1, (4, 2): 1}
 
 
+def test_names_and_numbers_alone_are_compared_word_for_word(spark):
+    items = ["Gone Girl Author Gillian Flynn", "1 1 2 3 5", " ".join(str(n) for n in range(60)) + " is a list of how many numbers in all?"]
+    texts = [
+        "A walk near the New York City Police Department.", "17 2 99 4 5 6", " ".join(str(n * 7 % 1_000) for n in range(20_000)),
+        "Gone Are The Good Days of old.", "The answer was gone girl author Gillian Flynn again", "Say 1 1 2 3 5 aloud", items[2],
+    ]
+    assert leaks(spark, texts, items) == {(4, 0): 1, (5, 1): 1, (6, 2): 1}
+
+
 def test_leaks_of_documents_equal_verbatim_search(spark, data_dir):
     texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet").collect()
@@ -173,6 +182,34 @@ def test_shards_hold_all_tokens_in_slot_order(spark, tmp_out):
     assert sorted(found) == sorted(tuple(encoding.encode_ordinary(t or "")) for t in texts)
 
 
+def test_long_white_space_is_encoded_as_one_piece(monkeypatch):
+    import tiktoken
+
+    ranks = training_order.load_ranks()
+    plain = tiktoken.Encoding("test", pat_str=training_order.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    monkeypatch.setattr(training_order, "LONG_RUN", 3)
+    encode = training_order.make_encode(ranks)
+    for run in ("   ", "\n\n\n\n", " \t\u3000 \n", "\x85\xa0  ", " \x1c  \x1f   ", "\r\n" * 5):
+        for text in (run, "a" + run, run + "a", f"a{run}b{run}1{run}!", f"a {run}", f"{run}\x1c", f"é{run}'s"):
+            assert encode(text) == plain(text), text
+    monkeypatch.undo()
+    encode = training_order.make_encode(ranks)
+    for space in " \n":
+        tokens = encode("a" + space * 1_000_000 + "b")
+        assert tiktoken.Encoding("back", pat_str=".", mergeable_ranks=ranks, special_tokens={}).decode(tokens) == "a" + space * 1_000_000 + "b"
+
+
+def test_shards_of_an_empty_table_and_of_a_used_folder(spark, tmp_out):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id BIGINT, text STRING")
+    ranks, path = training_order.load_ranks(), os.path.join(tmp_out, "order")
+    assert training_order.write_in_order(training_order.pack_sequences(docs.limit(0), ranks), os.path.join(tmp_out, "empty")).count() == 0
+    assert list(training_order.read_sequences(os.path.join(tmp_out, "empty"))) == []
+    packed = training_order.pack_sequences(docs, ranks)
+    assert training_order.write_in_order(packed, path).count() == 1
+    with pytest.raises(FileExistsError):
+        training_order.write_in_order(packed, path)
+
+
 def test_placement_is_even_and_stable():
     names = [f"s{i}" for i in range(10)]
     owner = sharding.fill_table(names, 10_007)
@@ -208,7 +245,7 @@ def test_top_k_equals_brute_force(spark):
     odd = [(1_000, None), (1_050, [1.0, None]), (1_100, [float("nan")] * 12), (1_150, [float("inf")] * 12), (None, [1.0] * 12), (1_200, [])]
     vectors = spark.createDataFrame(rows + rows[:50] + odd, "vec_id BIGINT, embedding ARRAY<FLOAT>")
     found = {}
-    for r in vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, part_vectors=150).orderBy("query_id", "rank").collect():
+    for r in vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, part_values=150 * 12).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
     codes = np.floor(256 * values.astype(float)).astype(np.int64)
     assert found == {q: best_by_brute_force(np.arange(700), codes, q, 5) for q in range(0, 700, 50)}
