@@ -8,6 +8,8 @@ run it repeatedly; ``max_files_per_trigger`` bounds the size of a micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def run_batches(stream: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Call ``update`` with each micro-batch of what has landed, and its id."""
+    _run(stream.writeStream.foreachBatch(update), checkpoint)
+
+
 def run_ingest(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Append the log to ``out`` dropping rows delivered twice, in any order of arrival.
 
