@@ -21,11 +21,14 @@ from shelfrank.sources.tables import read_table, write_table
 MIN_LANGUAGE_SCORE = 0.5
 #: Documents handed to a Python worker at once. Spark's default of 10,000 can be a gigabyte of long texts.
 DOCUMENTS_PER_BATCH = 500
+#: Documents that a scan decodes at once, 4,096 by default.
+DOCUMENTS_PER_SCAN_BATCH = 512
 
 
 def hand_over_few(spark: SparkSession) -> None:
-    """Bound the memory of the stages: whole texts go to the Python workers in small batches."""
+    """Bound the memory of the stages: whole texts are read and go to the Python workers in small batches."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(DOCUMENTS_PER_SCAN_BATCH))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
