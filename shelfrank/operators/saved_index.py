@@ -30,7 +30,9 @@ def create(vectors: DataFrame, id_col: str, path: str, n_bits: int = BITS, seed:
 
 
 def _write(vectors: DataFrame, id_col: str, path: str, params: dict) -> DataFrame:
-    placed = place_vectors(vectors, id_col, params["n_bits"], params["seed"], params["dim"]).select("id", "features", "bucket")
+    placed = place_vectors(vectors, id_col, params["n_bits"], params["seed"], params["dim"]).select(
+        "id", F.col("features").cast("array<double>").alias("features"), "bucket"
+    )
     # A crowded bucket is written by several tasks.
     spread = placed.repartition("bucket", F.pmod(F.xxhash64("id"), F.lit(8)))
     spread.write.mode("append").partitionBy("bucket").parquet(f"{path}/vectors")

@@ -114,3 +114,10 @@ def test_readers_without_candidates_count_as_zero(spark):
     truth = exact.select("user_id", "book_id")
     got = search.list_quality(exact.filter("user_id = 1"), exact, truth, 1)
     assert got == {"n_users": 2, "precision_at_500": 0.5, "map": 0.5, "recall": 0.5}
+
+
+def test_blocks_grow_with_the_queries(spark):
+    """Each block reads the items it visits, so their number must not follow the number of queries."""
+    queries = spark.range(1)
+    assert lsh._query_block(queries, 1000) == lsh.QUERY_BLOCK
+    assert lsh._query_block(queries, 10**9) == lsh.LARGE_QUERY_BLOCK
