@@ -121,3 +121,16 @@ def test_blocks_grow_with_the_queries(spark):
     queries = spark.range(1)
     assert lsh._query_block(queries, 1000) == lsh.QUERY_BLOCK
     assert lsh._query_block(queries, 10**9) == lsh.LARGE_QUERY_BLOCK
+
+
+def test_capped_search_makes_no_row_of_a_candidate(spark):
+    """The search in memory finds what joining both indexes finds, without their pairs in the plan."""
+    source = np.random.default_rng(4)
+    rows = [(i, source.integers(-2, 3, 4).astype(float).tolist()) for i in range(300)]  # many ties
+    vectors = spark.createDataFrame(rows, "id BIGINT, features ARRAY<FLOAT>")
+    index = lsh.build_index(vectors, "id", n_tables=4, n_bits=3, dim=4)
+    for metric, cap in (("dot", 60), ("cosine", 1000)):
+        args = index.where("id < 40"), index, vectors, vectors, 20, metric, "id", "id", cap
+        found = lsh.capped_search(*args)
+        assert "count(1)" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, lsh._capped_join(*args).collect()))
