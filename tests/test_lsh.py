@@ -88,6 +88,18 @@ def test_visiting_every_bucket_gives_the_exact_lists(spark, small_dir, monkeypat
     assert rows[0].exceptAll(rows[1]).count() == 0 and rows[1].exceptAll(rows[0]).count() == 0
 
 
+def test_small_item_tables_are_not_shuffled_to_their_queries(spark, small_dir, monkeypatch):
+    """Items reach the tasks by broadcast or, if they are too many, by a shuffle; the lists are the same."""
+    tv = title_vectors(spark, small_dir)
+    found = lsh.ann_top_k(tv, tv, 20, "dot", "book_id", "book_id", n_bits=3)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = sorted(map(tuple, found.collect()))
+    monkeypatch.setattr(lsh, "_search_broadcast", None)
+    monkeypatch.setattr(lsh.topk, "BROADCAST_LIMIT_BYTES", 1)
+    assert rows == sorted(map(tuple, lsh.ann_top_k(tv, tv, 20, "dot", "book_id", "book_id", n_bits=3).collect()))
+
+
 def test_running_top_merges_batches_and_breaks_ties_by_id(monkeypatch):
     monkeypatch.setattr(lsh, "SCORE_CELLS", 1)  # score after every batch
     top = lsh._RunningTop(3, cosine=False)
