@@ -44,3 +44,21 @@ def test_metrics_read_the_ranked_lists_once(spark):
     assert (rows[1].hits, rows[1].average_precision) == (2, (1 / 1 + 2 / 3) / 2) and rows[2].hits == 0
     plan = scored._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", [topk.BROADCAST_LIMIT_BYTES, 0])
+def test_hits_are_the_wanted_rows_of_the_whole_lists(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(topk, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(topk, "LARGE_ITEM_BLOCK", 150)
+    source = np.random.default_rng(5)
+    readers = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(source.normal(size=(300, 4)))], "user_id BIGINT, features ARRAY<FLOAT>")
+    books = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(source.normal(size=(400, 4)))], "book_id BIGINT, features ARRAY<FLOAT>")
+    # Repeated pairs, readers without any wanted book, and ids without vectors.
+    wanted = {(int(u), int(b)) for u, b in zip(source.integers(0, 200, 900), source.integers(0, 450, 900))} | {(999, 1)}
+    truth = spark.createDataFrame(sorted(wanted) * 2, "user_id BIGINT, book_id BIGINT")
+    whole = topk.exact_top_k(readers, books, 50, "dot", "user_id", "book_id", ("user_id", "book_id"))
+    hits = topk.top_k_hits(readers, books, truth, 50)
+    expected = [tuple(r) for r in whole.collect() if r["rank"] == 1 or (r.user_id, r.book_id) in wanted]
+    assert sorted(map(tuple, hits.collect())) == sorted(expected)
+    per_reader = [{tuple(r) for r in metrics.per_reader_metrics(lists, truth, 50).collect()} for lists in (whole, hits)]
+    assert per_reader[0] == per_reader[1] and len(per_reader[0]) > 190
