@@ -43,3 +43,21 @@ def test_items_may_arrive_in_any_order_and_number():
         top.add(True, order[a : a + 1000], items[order[a : a + 1000]])
     found = np.concatenate([b.column(2).to_numpy() for b in top.rows()])
     assert np.array_equal(found, _direct(queries, items, 30, True)[1])
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_tiles_that_cannot_reach_a_list_are_left_out(cosine):
+    source = np.random.default_rng(7)
+    items = np.repeat(source.normal(size=(20, 8)), 1000, axis=0) + source.normal(size=(20_000, 8)) / 5
+    items[::500] = 0
+    matrix = topk.ItemMatrix(np.arange(20_000), items, cosine)
+    queries = np.concatenate([source.normal(size=(50, 8)), items[1:200:7], -items[1:200:7]])
+    unit = (queries / np.linalg.norm(queries, axis=1, keepdims=True)).astype(np.float32)
+    step = np.clip((matrix.axes @ unit.T + 1) * (topk.FILTER_ANGLES / 2), 0, topk.FILTER_ANGLES - 1).astype(int)
+    most = np.take_along_axis(matrix.reach, step, axis=1)
+    best = np.maximum.reduceat(matrix.scaled @ unit.T, matrix.starts, axis=0)
+    assert (best <= most).all()
+    tenth = np.sort(matrix.scaled @ unit.T, axis=0)[-10]
+    assert (most >= tenth).mean() < 0.2
+    for got, want in zip(matrix.top(queries, 10), _direct(queries, items, 10, cosine)):
+        assert np.array_equal(got, want)

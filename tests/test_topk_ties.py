@@ -34,6 +34,14 @@ def test_mixed_vector_lengths_are_refused(spark):
         topk.exact_top_k(mixed.where("id < 3"), mixed, 2)
 
 
+def test_items_do_not_meet_every_block_of_queries(spark):
+    vectors = spark.range(300).selectExpr("id", "array(float(id), 1f) AS features")
+    found, _ = topk.block_candidates(vectors, vectors, 5, query_block=10, item_block=10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert found.count() == 1500
+
+
 def test_metrics_read_the_ranked_lists_once(spark):
     vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "id BIGINT, features ARRAY<FLOAT>")
     ranked = topk.exact_top_k(vectors, vectors, 5, out=("user_id", "book_id"))
