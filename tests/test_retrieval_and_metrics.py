@@ -175,3 +175,26 @@ def test_popularity_list_is_global_top_k(spark):
     )
     top = [(r.rank, r.book_id) for r in popularity.most_popular(rows, 3).orderBy("rank").collect()]
     assert top == [(1, 10), (2, 20), (3, 5)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [topk.BROADCAST_LIMIT_BYTES, 0])
+def test_decoded_lists_are_not_shuffled(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(topk, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        vectors = spark.range(40).selectExpr("id AS user_id", "id AS book_id", "array(float(id % 7), 1f) AS features")
+        readers, books = vectors.select("user_id", "features"), vectors.select("book_id", "features")
+        reader_map = spark.range(1, 40).selectExpr("id AS user_id_csv", "concat('r', id) AS user_id")
+        title_map = spark.range(39).selectExpr("id AS book_id_csv", "concat('b', id) AS book_id")
+        decoded = retrieval.recommend_decoded(readers, books, reader_map, title_map, 12)
+        plan = decoded._jdf.queryExecution().executedPlan().toString()
+        if broadcast_limit:
+            assert "Exchange" not in plan[: plan.index("MapInArrow")].replace("BroadcastExchange", "")
+        expected = {
+            (r.user_id, f"r{r.user_id}" if r.user_id else None, r["rank"], r.book_id, f"b{r.book_id}" if r.book_id < 39 else None, r.score)
+            for r in retrieval.recommend(readers, books, 12).collect()
+        }
+        rows = [tuple(r) for r in decoded.collect()]
+        assert len(rows) == 480 and set(rows) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
